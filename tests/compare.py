@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 
 import pandas as pd
@@ -18,6 +19,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     return v
 
 
@@ -44,10 +47,11 @@ def close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
 def assert_same(spark_df, duck_rel, rel=1e-9, abs_tol=1e-9):
     cols = spark_df.columns
     got = rows_of([tuple(r) for r in spark_df.collect()])
-    want_df = duck_rel.df()
-    missing = [c for c in cols if c not in want_df.columns]
+    names = list(duck_rel.columns)
+    missing = [c for c in cols if c not in names]
     assert not missing, f"reference lacks columns {missing}"
-    want = rows_of(want_df[cols].itertuples(index=False, name=None))
+    idx = [names.index(c) for c in cols]
+    want = rows_of([tuple(r[i] for i in idx) for r in duck_rel.fetchall()])
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert close(g, w, rel, abs_tol), f"row differs:\n  got  {g}\n  want {w}"
