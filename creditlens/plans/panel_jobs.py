@@ -88,15 +88,21 @@ def ratio_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe.ratio_validation(winsorized_ratios(spark, tables_dir))
 
 
-def feature_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None, window: int = 4) -> DataFrame:
+def feature_panel(spark: SparkSession, tables_dir: str, window: int = 4) -> DataFrame:
     """The full feature table: panel, ratios, whole-panel clipping, temporal features and
-    sector-relative measures, written as parquet.  Returns the written table."""
+    sector-relative measures (one row per company-quarter)."""
     clipped = winsorized_ratios(spark, tables_dir)
     feats = temporal.add_temporal_features(clipped, RATIOS, window=window)
     rows = with_sector(spark, tables_dir, feats)
     full = describe.sector_relative(rows, RATIOS, ["sector", "period"])
+    extra = [c for c in full.columns if c not in KEY and c != "sector"]
+    return full.select(*KEY, "sector", *extra)
+
+
+def feature_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None, window: int = 4) -> DataFrame:
+    """``feature_panel`` written as parquet; returns the written table."""
     out = out_dir or run_dir(spark, "feature_build")
-    write_table(full, out)
+    write_table(feature_panel(spark, tables_dir, window), out)
     return spark.read.parquet(out)
 
 
