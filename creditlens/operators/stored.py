@@ -58,3 +58,17 @@ def keep_latest(keys: list[str], order: list[str]) -> Callable[[DataFrame | None
         return best.select(*keys, *[F.col("_r." + c).alias(c) for c in cols])
 
     return merge
+
+
+def has_version(spark: SparkSession, path: str, version: int) -> bool:
+    return version in _versions(spark, path)
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame | None:
+    """The latest complete version not newer than ``version`` (None when there is none)."""
+    older = [v for v in _versions(spark, path) if v <= version]
+    return spark.read.parquet(f"{path}/v={older[-1]:05d}") if older else None
+
+
+def write_version(spark: SparkSession, path: str, version: int, df: DataFrame) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/v={version:05d}")
