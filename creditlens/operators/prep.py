@@ -168,16 +168,24 @@ class Preprocessor:
 
     def fit(self, train: DataFrame) -> "PreprocessorModel":
         cols = self.cols
-        medians = {c: v[0] for c, v in fit_quantiles(train, cols, [0.5]).items()}
+        if self.outliers not in ("winsorize", "clip", "log_transform"):
+            raise ValueError(f"unknown outlier method {self.outliers!r}")
+        # every quantile the steps need, found by one distributed ranking pass
+        probs = sorted({0.5, *((0.01, 0.99) if self.outliers == "winsorize" else ()), *((0.25, 0.75) if self.scaling == "robust" else ())})
+        q = fit_quantiles(train, cols, probs)
+        at = {p: i for i, p in enumerate(probs)}
+        medians = {c: v[at[0.5]] for c, v in q.items()}
         means = {c: v[0] for c, v in fit_moments(train, cols).items()}
         if self.outliers == "winsorize":
-            bounds = fit_quantiles(train, cols, [0.01, 0.99])
+            bounds = {c: [v[at[0.01]], v[at[0.99]]] for c, v in q.items()}
         elif self.outliers == "clip":
             bounds = fit_min_max(train, cols)
-        elif self.outliers == "log_transform":
+        else:
             bounds = {}
+        if self.scaling == "robust":
+            scale = {c: [v[at[0.5]], (v[at[0.75]] - v[at[0.25]]) if v[at[0.25]] is not None else None] for c, v in q.items()}
         else:
-            raise ValueError(f"unknown outlier method {self.outliers!r}")
+            scale = scaling_stats(train, cols, self.scaling)
         params = {
             "cols": cols,
             "impute": self.impute,
@@ -187,7 +195,7 @@ class Preprocessor:
             "medians": medians,
             "means": means,
             "bounds": bounds,
-            "scale": scaling_stats(train, cols, self.scaling),
+            "scale": scale,
         }
         donors = train.select("ticker", "period", *cols) if self.impute == "knn" else None
         return PreprocessorModel(params, donors)

@@ -10,18 +10,10 @@ from pyspark.sql import functions as F
 from creditlens.operators import metrics, models, prep, resample
 from creditlens.operators.panel import KEY, RATIOS
 from creditlens.plans import prep_jobs
-from creditlens.session import run_dir
+from creditlens.session import run_dir, stage
 from creditlens.sources.statements import write_table
 
 
-def _materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write to the shared folder and read back: cuts lineage before iterative fitting, and a
-    lost executor re-reads files instead of recomputing the neighbour search."""
-    path = run_dir(spark, job)
-    write_table(df, path)
-    return spark.read.parquet(path)
-
-
 def _train_and_score(spark: SparkSession, tables_dir: str, kind: str, params: dict | None = None):
     train, test, pre, folder = prep_jobs.prepare(spark, tables_dir)
     model = models.fit(kind, train, RATIOS, params)
@@ -51,7 +43,7 @@ def feature_importance_top(spark: SparkSession, tables_dir: str, top: int = 15)
 
 def _folded_train(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     train, _, _, _ = prep_jobs.prepare(spark, tables_dir)
-    return _materialize(spark, prep.time_folds(train, k), "folded_train")
+    return stage(prep.time_folds(train, k), "folded_train")
 
 
 def grid_search_tuning(spark: SparkSession, tables_dir: str, k: int = 5, parallelism: int = 4) -> DataFrame:
@@ -90,7 +82,7 @@ def _training_job(spark: SparkSession, tables_dir: str, model: str = "forest"):
     kind = {"forest": "forest", "boosting": "boosting"}[model]
     train, test, pre, folder = prep_jobs.prepare(spark, tables_dir)
     balanced = resample.smote(train, RATIOS).select(*KEY, "target", *RATIOS)
-    balanced = _materialize(spark, balanced, "resampled_train")
+    balanced = stage(balanced, "resampled_train")
     fitted = models.fit(kind, balanced, RATIOS)
     bundle = f"{folder}/{kind}_bundle"
     params = models.FOREST_DEFAULTS if kind == "forest" else models.BOOSTING_DEFAULTS
@@ -158,7 +150,7 @@ def evaluation_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None
     written as five tables under one folder; returns each table's row count."""
     job = _training_job(spark, tables_dir)
     scored = job["scored"].select(F.col("distress_probability").alias("score"), F.col("target").alias("label"))
-    scored = _materialize(spark, scored, "test_scores")
+    scored = stage(scored, "test_scores")
     out = out_dir or run_dir(spark, "evaluation_bundle")
     tables = {
         "confusion_matrix": metrics.confusion_matrix(scored),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import prep, resample
 from creditlens.operators.panel import KEY, RATIOS
 from creditlens.plans import panel_jobs
-from creditlens.session import run_dir
+from creditlens.session import run_dir, stage
 from creditlens.sources.statements import write_table
 
 log = logging.getLogger(__name__)
@@ -28,11 +28,18 @@ def chronological_split(spark: SparkSession, tables_dir: str, test_size: float =
 
 
 def split_rows(spark: SparkSession, tables_dir: str, raw: bool = False, test_size: float = 0.2) -> DataFrame:
-    """Key, split, target and the ten ratios (winsorized, or unclipped with ``raw``)."""
-    split = chronological_split(spark, tables_dir, test_size).select(*KEY, "split")
-    ratios = panel_jobs.financial_ratios(spark, tables_dir) if raw else panel_jobs.winsorized_ratios(spark, tables_dir)
-    target = panel_jobs.event_based_target(spark, tables_dir).select(*KEY, "target")
-    return split.join(ratios, KEY).join(target, KEY)
+    """Key, split, straddles, target and the ten ratios (winsorized, or unclipped with ``raw``).
+
+    The labelled panel is written once before the split (which counts rows per period) and
+    the split rows once after it, so every later fitting pass reads a small written table
+    rather than re-running the statement pipeline.
+    """
+    panel = stage(labelled_panel(spark, tables_dir), "labelled_panel")
+    rows = prep.chronological_split(panel, test_size)
+    if raw:
+        ratios = panel_jobs.financial_ratios(spark, tables_dir)
+        rows = rows.select(*KEY, "split", "straddles", "target").join(ratios, KEY)
+    return stage(rows, "split_rows")
 
 
 def _out(df: DataFrame) -> DataFrame:
@@ -124,18 +131,22 @@ def preprocessor_fit_transform(
 
 
 def prepare(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame, prep.PreprocessorModel, str]:
-    """Split, fit on train, transform both sides and write them; returns (train, test, model, folder)."""
+    """Split, fit on train, transform both sides and write them; returns (train, test, model, folder).
+
+    The processed rows are written in one pass partitioned by ``split``, so the train and test
+    tables sit in separate folders and the neighbour search of the imputation runs once.
+    """
     rows = split_rows(spark, tables_dir)
-    flags = chronological_split(spark, tables_dir).select("straddles").first()
+    flags = rows.select("straddles").first()
     if flags and flags["straddles"]:
         log.warning("one period holds both train and test rows")
     model = fit_preprocessor(rows)
     out = out_dir or run_dir(spark, "preparation_job")
     processed = model.transform(rows).select(*KEY, "split", F.col("target").cast("int").alias("target"), *RATIOS)
-    write_table(processed.where(F.col("split") == "train"), f"{out}/train")
-    write_table(processed.where(F.col("split") == "test"), f"{out}/test")
+    write_table(processed, f"{out}/rows", partition_by=["split"])
     model.save(spark, f"{out}/preprocessor")
-    return spark.read.parquet(f"{out}/train"), spark.read.parquet(f"{out}/test"), model, out
+    written = spark.read.parquet(f"{out}/rows").select(*KEY, "split", "target", *RATIOS)
+    return written.where(F.col("split") == "train"), written.where(F.col("split") == "test"), model, out
 
 
 def preparation_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.creditlens.work.dir"
 
@@ -53,3 +53,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh sub-folder of the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/creditlens/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    Used before a table is scanned several times (fitting passes, neighbour searches): the
+    later passes read the written rows instead of re-running the whole upstream plan, and a
+    lost executor re-reads files rather than recomputing lineage.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
