@@ -130,6 +130,26 @@ def target_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.target_distribution(event_based_target(spark, tables_dir))
 
 
+def sector_distress_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sector and quarter: companies in the panel, how many carry the event-based distress
+    label and their share, for watching a portfolio's distress rate by industry over time.
+
+    Company-quarters are first reduced to one row per (sector, quarter, company), so the
+    counts are plain sums that aggregate partially before the shuffle; a sector holding most
+    companies is still summed map-side.  Companies missing from the company table fall in the
+    NULL sector.
+    """
+    target = event_based_target(spark, tables_dir).select(*KEY, "target")
+    per_company = with_sector(spark, tables_dir, target).groupBy("sector", "period", "ticker").agg(
+        F.max("target").alias("distressed")
+    )
+    return (
+        per_company.groupBy("sector", "period")
+        .agg(F.count(F.lit(1)).alias("companies"), F.sum("distressed").cast("bigint").alias("distressed"))
+        .withColumn("distress_rate", F.col("distressed") / F.col("companies"))
+    )
+
+
 def statement_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company, the required accounts that never occur in its lines."""
     return coverage.missing_required_accounts(lines(spark, tables_dir))
