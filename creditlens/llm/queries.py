@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditlens.llm import simhash
-from creditlens.llm.frames import read
+from creditlens.llm import simhash, toxicity
+from creditlens.llm.frames import read, training_row
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the labelled ones."""
+    labels = read(spark, tables_dir, "labels").where(training_row())
+    scored = toxicity.toxicity_scores(read(spark, tables_dir, "documents").select("doc_id", "text"), labels)
+    return scored.select(
+        "doc_id",
+        (~training_row()).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
