@@ -11,11 +11,14 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from creditlens.llm.deobfuscate import Restorer, letter_triples
 from creditlens.session import stage
@@ -25,11 +28,14 @@ TRAINING_DOCS = 20_000
 #: Terms that the model keeps at most, the strongest first.
 MODEL_TERMS = 20_000
 #: Nats by which a term's share of toxic documents must beat chance, beside the log of the terms tried.
-MARGIN = 0.0
+MARGIN = 4.0
+#: Times that a term must be commoner in toxic documents than in clean ones.
+LEAST_LIFT = 20
 BEGINNINGS = (4, 5, 6)
 THRESHOLD = 0.7
 #: Tokens whose reading a worker remembers.
 REMEMBERED = 500_000
+_COUNTS = pa.schema([("term", pa.string()), ("clean", pa.int64()), ("toxic", pa.int64())])
 
 
 def terms_of(word: str) -> list[str]:
@@ -51,7 +57,7 @@ class _Readings(dict):
 
     def __init__(self, model: ToxicityModel):
         super().__init__()
-        self.weights, self.restorer = model.weights, Restorer(model.triples)
+        self.weights, self.prior, self.restorer = model.weights, model.prior, Restorer(model.triples)
 
     def strongest(self, word: str) -> str | None:
         return max((t for t in terms_of(word) if t in self.weights), key=self.weights.__getitem__, default=None)
@@ -71,22 +77,47 @@ class _Readings(dict):
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, evidence))))
 
 
+@F.pandas_udf(LongType())
+def _sketch(texts: pd.Series) -> pd.Series:
+    """The least hash of a text's five-word runs, which nearly all lightly edited copies share."""
+
+    def least(text: str | None) -> int:
+        words = (text or "").encode().lower().split()
+        return min(map(crc32, map(b" ".join, zip(*(words[i:] for i in range(5))))), default=crc32(b" ".join(words)))
+
+    return texts.map(least).astype("int64") if len(texts) else pd.Series(dtype="int64")
+
+
+def _without_leading_word(counts: DataFrame) -> DataFrame:
+    """``counts`` with those of a beginning less those of its commonest word.
+
+    A beginning has to be proven by other words, else ``lose-`` would be toxic for ``loser``'s sake.
+    """
+    begins = F.array(*[F.when(F.length("term") >= n, F.concat(F.substring("term", 1, n), F.lit("-"))) for n in BEGINNINGS])
+    words = counts.where("term not like '%-'").select(F.explode(F.array_compact(begins)).alias("term"), F.struct("toxic", "clean").alias("word"))
+    leading = words.groupBy("term").agg(F.max("word").alias("word"))
+    less = [(F.col(c) - F.coalesce(F.col(f"word.{c}"), F.lit(0))).alias(c) for c in ("clean", "toxic")]
+    return counts.join(leading, "term", "left").select("term", *less)
+
+
 def learn(docs: DataFrame, labels: DataFrame, triples: np.ndarray, label: str = "toxic", training_docs: int = TRAINING_DOCS) -> ToxicityModel:
     """Learn the terms from ``docs`` joined to ``labels`` (``doc_id`` and a 0/1 column).
 
     Null labels are left out.  With no labelled documents, or only one class, no term is learned
-    and every score is the same.
+    and every score is the same.  Of lightly edited copies one is learned from, else whatever a
+    much copied toxic text holds would count as toxic.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("__label"))
     share = min(1.0, training_docs / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "__label")
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy(_sketch("text").alias("sketch"))
+    texts = texts.agg(F.max(F.struct("__label", "text")).alias("one")).select("one.*")
     plain = ToxicityModel({}, 0.0, triples)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, words, held = Restorer(plain.triples), {}, (Counter(), Counter())
         for batch in batches:
-            for text, toxic in zip(batch["text"], batch["__label"]):
+            for text, toxic in zip(batch["text"].to_pylist(), batch["__label"].to_pylist()):
                 text = (text or "").lower()
                 found = restorer.spaced(text)
                 for token in set(text.split()):
@@ -95,10 +126,10 @@ def learn(docs: DataFrame, labels: DataFrame, triples: np.ndarray, label: str =
                     found.add(words[token])
                 held[toxic].update({t for word in found for t in terms_of(word)} | {""})
         terms = list(held[0].keys() | held[1].keys())
-        yield pd.DataFrame({"term": terms, "clean": [held[0][t] for t in terms], "toxic": [held[1][t] for t in terms]})
+        yield pa.RecordBatch.from_pydict({"term": terms, "clean": [held[0][t] for t in terms], "toxic": [held[1][t] for t in terms]}, _COUNTS)
 
-    counts = texts.mapInPandas(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    counts = stage(counts, "toxicity")
+    counts = texts.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counts = _without_leading_word(stage(counts, "toxicity"))
     total = counts.where("term = ''").first()
     if total is None or not total.clean or not total.toxic:
         return plain
@@ -112,6 +143,7 @@ def learn(docs: DataFrame, labels: DataFrame, triples: np.ndarray, label: str =
         counts.where("term <> '' and toxic > 2")
         .where((hit > prior) & (surprise > math.log(max(tried, 1)) + MARGIN))
         .select("term", weight.alias("weight"), surprise.alias("surprise"))
+        .where(F.col("weight") > math.log(LEAST_LIFT))
         .orderBy(F.desc("surprise"), "term")
         .limit(MODEL_TERMS)
         .collect()
