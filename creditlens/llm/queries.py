@@ -2,25 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import simhash, toxicity
+from creditlens.llm import packing, quality, secrets, simhash, tokens, toxicity
 from creditlens.llm.frames import read, training_row
 
 
-def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(read(spark, tables_dir, "documents"))
+def _joined(spans: Column) -> Column:
+    """Spans as text, ``kind:start:end`` separated by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
+def _judged(docs: DataFrame, score: str, threshold: float) -> DataFrame:
+    """The result of a learned classifier: whether the row was held out, its score and class."""
+    return docs.select("doc_id", (~training_row()).alias("held_out"), F.col(score).alias("score"), (F.col(score) >= threshold).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from two thirds of the labelled ones."""
     labels = read(spark, tables_dir, "labels").where(training_row())
-    scored = toxicity.toxicity_scores(read(spark, tables_dir, "documents").select("doc_id", "text"), labels)
-    return scored.select(
+    return _judged(toxicity.toxicity_scores(read(spark, tables_dir, "documents").select("doc_id", "text"), labels), "toxicity", toxicity.THRESHOLD)
+
+
+def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts by kind, a digest of the certain ones and all spans."""
+    found = secrets.find_credentials(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    certain = F.filter("credentials", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
         "doc_id",
-        (~training_row()).alias("held_out"),
-        F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        *[_count(F.col("credentials"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(_joined(certain), 256).alias("base_sha256"),
+        _joined(F.col("credentials")).alias("spans"),
     )
+
+
+def context_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens that every context limit keeps of the corpus."""
+    return tokens.context_totals(tokens.length_histogram(read(spark, tables_dir, "documents"), tokens.token_count("text")))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labelled ones."""
+    labels = read(spark, tables_dir, "labels").where(training_row())
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return _judged(quality.score(docs, quality.learn(docs, labels)), "quality", quality.THRESHOLD)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document goes when the corpus is packed into training sequences."""
+    return packing.pack(read(spark, tables_dir, "documents").select("doc_id", tokens.token_count("text").alias("n_tokens")))
