@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import packing, quality, secrets, simhash, tokens, toxicity
+from creditlens.llm import decontaminate, packing, quality, secrets, simhash, tokens, toxicity
 from creditlens.llm.frames import read, training_row
 
 
@@ -23,6 +23,12 @@ def _judged(docs: DataFrame, score: str, threshold: float) -> DataFrame:
     return docs.select("doc_id", (~training_row()).alias("held_out"), F.col(score).alias("score"), (F.col(score) >= threshold).cast("int").alias("predicted"))
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item and how much of it recurs."""
+    found = decontaminate.find_leaks(read(spark, tables_dir, "documents").select("doc_id", "text"), read(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from two thirds of the labelled ones."""
     labels = read(spark, tables_dir, "labels").where(training_row())
