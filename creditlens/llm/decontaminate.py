@@ -255,6 +255,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", answer
     return found
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", answer: str | None = None) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, with their columns unchanged."""
+    found = find_leaks(docs.select(F.struct("*").alias("doc"), F.col(text).alias("text")), benchmark, "text", answer)
+    return found.where(F.size("leaks") == 0).select("doc.*")
+
+
 def _searcher(index: Broadcast, kind: pa.DataType) -> Callable[[pa.Array], pa.Array]:
     def search(texts: pa.Array) -> pa.Array:
         return pa.array(leaks(index.value, texts.to_pylist()), type=kind)

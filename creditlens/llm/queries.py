@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import decontaminate, packing, quality, secrets, simhash, tokens, toxicity
+from creditlens.llm import decontaminate, nearest, packing, privacy, quality, secrets, sharding, simhash, tokens, toxicity
 from creditlens.llm.frames import read, training_row
 
 
@@ -47,6 +47,17 @@ def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of them, and all spans with the words that give them away."""
+    found = privacy.find_personal_data(read(spark, tables_dir, "documents"), keep=("doc_id",))
+    return found.select(
+        "doc_id",
+        *[_count(F.col("personal"), kind).alias(f"n_{kind}") for kind in privacy.KINDS],
+        F.sha2(_joined(F.col("personal")), 256).alias("base_sha256"),
+        _joined(F.concat("personal", "telling")).alias("spans"),
+    )
+
+
 def context_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents and tokens that every context limit keeps of the corpus."""
     return tokens.context_totals(tokens.length_histogram(read(spark, tables_dir, "documents"), tokens.token_count("text")))
@@ -67,3 +78,15 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document goes when the corpus is packed into training sequences."""
     return packing.pack(read(spark, tables_dir, "documents").select("doc_id", tokens.token_count("text").alias("n_tokens")))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, such that no shard's texts exceed the size limit."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes"))
+    return sharding.assign_shards(docs, "doc_id", F.col("n_bytes"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector, the others with the largest inner products."""
+    vectors = read(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), nearest.whole_components("embedding").alias("v"))
+    return nearest.largest_products(vectors, vectors.where("id % 20 = 0"))

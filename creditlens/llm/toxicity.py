@@ -167,3 +167,9 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Count letters over all ``docs``, learn terms from ``labels`` and score every document."""
     return score(docs, learn(docs, labels, letter_triples(docs)))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose toxicity stays below ``threshold``, with their columns unchanged."""
+    held = docs.select(F.struct("*").alias("doc"), "doc_id", "text")
+    return toxicity_scores(held, labels).where(F.col("toxicity") < threshold).select("doc.*")
