@@ -36,7 +36,7 @@ ANSWER_WORDS = 8
 #: Benchmark items searched for at once; each lot is small enough to broadcast, and more take more passes.
 ITEMS_AT_ONCE = 5_000
 #: Words looked at together, which bounds the memory that a batch or a long text takes.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 200_000
 PUNCTUATION = ".,;:!?\"'()[]{}*#%&$<>|_-/\\…«»„“”‘’¿¡"
 
 

@@ -34,7 +34,7 @@ LEAST_LIFT = 20
 BEGINNINGS = (4, 5, 6)
 THRESHOLD = 0.7
 #: Tokens whose reading a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 _COUNTS = pa.schema([("term", pa.string()), ("clean", pa.int64()), ("toxic", pa.int64())])
 
 
@@ -121,6 +121,8 @@ def learn(docs: DataFrame, labels: DataFrame, triples: np.ndarray, label: str =
                 text = (text or "").lower()
                 found = restorer.spaced(text)
                 for token in set(text.split()):
+                    if len(words) >= REMEMBERED:
+                        words.clear()
                     if token not in words:
                         words[token] = restorer.word(token)
                     found.add(words[token])
