@@ -15,9 +15,9 @@ def as_col(c: Column | str) -> Column:
 
 
 def nan_to_null(c: Column | str) -> Column:
-    """NaN and +/-infinity become NULL; Spark would otherwise sort NaN last and average it."""
+    """NaN becomes NULL, else Spark would sort it last and average it; infinities are kept."""
     c = as_col(c)
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(c)
+    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
 def safe_divide(num: Column | str, den: Column | str, fill_value: float | None = None) -> Column:

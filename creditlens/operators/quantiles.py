@@ -6,7 +6,8 @@ a group in one task's memory; over a whole panel that group is the entire column
 order statistics are found by rank instead:
 
 1. range-shuffle the long (key, value) rows, with a hash tie-break so a value repeated by a
-   third of the rows still spreads over many partitions;
+   third of the rows still spreads over many partitions, and write them: the next two steps
+   must see the same partitions, and a range shuffle planned twice samples its bounds twice;
 2. count rows per (partition, key) - at most partitions + keys rows - and turn the counts
    into running offsets with a window over that small table;
 3. rank = offset + position inside the partition; keep only the rows at the needed ranks.
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.session import stage
+
 
 def unpivot_values(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str = "ratio") -> DataFrame:
     """Wide columns -> long ``keys + (name, value)`` rows, NULL values dropped."""
@@ -35,12 +38,13 @@ def rank_within(long_df: DataFrame, keys: Sequence[str], value: str = "value", p
     spark = long_df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(keys)
-    staged = (
+    staged = stage(
         long_df.withColumn("_tb", F.xxhash64(*[F.col(c) for c in long_df.columns]))
         .repartitionByRange(n_parts, *keys, value, "_tb")
         .sortWithinPartitions(*keys, value, "_tb")
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "ranks",
     )
     counts = staged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -65,7 +69,7 @@ def exact_quantiles(
     """
     keys = list(keys)
     ranked = rank_within(long_df.select(*keys, value), keys, value, partitions)
-    sizes = long_df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    sizes = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     wanted = []
     for name, q in probs.items():
         pos = F.lit(float(q)) * (F.col("n") - 1)

@@ -11,16 +11,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Complete versions found under ``path`` (partition discovery skips unfinished output)."""
-    try:
-        found = spark.read.parquet(path).select("v").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(int(r["v"]) for r in found)
+    """Complete versions under ``path``: those whose folder has the marker of a finished write."""
+    markers = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/v=*/_SUCCESS")
+    found = markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(markers) or []
+    return sorted(int(f.getPath().getParent().getName()[2:]) for f in found)
 
 
 def read_current(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:

@@ -20,12 +20,15 @@ from creditlens.sources.tables import SCHEMAS
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table folder as a streaming source: new files matching ``<name>.parquet`` or
-    ``<name>*.parquet`` dropped into the folder become new rows."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A raw table as a streaming source.
+
+    New files ``<name>*.parquet`` dropped into the folder become new rows, as do new files inside
+    folders of such a name, which is how Spark writes a table.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -23,7 +23,7 @@ def test_safe_divide_and_clip(spark):
     c = spark.createDataFrame([(None,), (-5.0,), (0.5,), (9.0,)], "x double")
     assert [r.y for r in c.select(clip("x", 0.0, 1.0).alias("y")).collect()] == [None, 0.0, 0.5, 1.0]
     nan = spark.createDataFrame([(float("nan"),), (float("inf"),), (1.0,)], "x double")
-    assert [r.y for r in nan.select(nan_to_null("x").alias("y")).collect()] == [None, None, 1.0]
+    assert [r.y for r in nan.select(nan_to_null("x").alias("y")).collect()] == [None, float("inf"), 1.0]
 
 
 @pytest.mark.parametrize(
