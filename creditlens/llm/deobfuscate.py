@@ -62,11 +62,12 @@ def letter_triples(docs: DataFrame, text: str = "text") -> np.ndarray:
         total = np.zeros(28**3, dtype=np.int64)
         for batch in batches:
             for t in batch["text"].dropna():
-                for start in range(0, len(t), COUNTED_AT_ONCE):
-                    piece = t[start : start + COUNTED_AT_ONCE]
+                t = f" {t} "
+                for start in range(0, len(t) - 2, COUNTED_AT_ONCE):
+                    piece = t[start : start + COUNTED_AT_ONCE + 2]
                     if not piece.isascii():
                         piece = unicodedata.normalize("NFKD", piece).encode("latin-1", "ignore").decode("latin-1")
-                    s = _symbols(f" {piece} ")
+                    s = _symbols(piece)
                     total += np.bincount((s[:-2] * 28 + s[1:-1]) * 28 + s[2:], minlength=28**3)
         found = np.flatnonzero(total)
         yield pd.DataFrame({"triple": found, "n": total[found]})

@@ -79,7 +79,7 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> Trees:
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     start, inner = float(np.log(rate / (1 - rate))), 2**DEPTH - 1
     trees = Trees(np.zeros((TREES, inner), int), np.full((TREES, inner), np.inf), np.zeros((TREES, inner + 1)), start)
-    if labels.min(initial=1) == labels.max(initial=0):
+    if len(np.unique(labels)) < 2:
         return trees
     n, width = rows.shape
     edges = np.quantile(rows, np.linspace(0, 1, BINS + 1)[1:-1], axis=0)

@@ -82,7 +82,7 @@ def weak_spans(text: str, certain: list[Span]) -> list[Span]:
 
 def linked(text: str, certain: list[Span], weak: list[Span], reach: int = REACH) -> list[Span]:
     """The weak candidates with a complementary part within ``reach`` signs of the same paragraph."""
-    breaks = [m.start() for m in PARAGRAPH.finditer(text)]
+    breaks = [m.span() for m in PARAGRAPH.finditer(text)]
     parts: dict[str, list[tuple[int, int]]] = {k: [] for k in KINDS}
     for kind, start, end in certain + weak:
         parts[kind].append((start, end))
@@ -95,9 +95,9 @@ def linked(text: str, certain: list[Span], weak: list[Span], reach: int = REACH)
 
     out = []
     for kind, start, end in weak:
-        i = bisect_right(breaks, start)
-        low = max(start - reach, breaks[i - 1] if i else 0)
-        high = min(end + reach, breaks[i] if i < len(breaks) else len(text))
+        i = bisect_right(breaks, (start, end))
+        low = max(start - reach, breaks[i - 1][1] if i else 0)
+        high = min(end + reach, breaks[i][0] if i < len(breaks) else len(text))
         if any(meets(other, low, high) for other in COMPLEMENTS[kind]):
             out.append((kind, start, end))
     return out
