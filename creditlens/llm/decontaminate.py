@@ -159,7 +159,7 @@ def build_index(docs: DataFrame, items: DataFrame, text: str = "text") -> Latent
     frequency, total = document_frequencies(docs, words, text)
     weights = np.where(frequency <= COMMON_SHARE * total, np.log((total + 1) / (frequency + 1)), 0.0)
     if not passages:
-        return LatentIndex(words, [], np.zeros((1, 1), np.float32), [])
+        return LatentIndex({}, [], np.zeros((1, 1), np.float32), [])
     base = latent_space(items, words, weights)
     vectors = np.vstack([weights[:, None] * base, np.zeros(base.shape[1])]).astype(np.float32)
     known = np.array([vectors[p.words].sum(axis=0) for p in passages])
@@ -171,12 +171,11 @@ def build_index(docs: DataFrame, items: DataFrame, text: str = "text") -> Latent
 
 def candidates(index: LatentIndex, ids: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
     """``(block, blocks, passage, cosine)`` of every window of ``ids`` that is near a passage."""
-    useful = np.flatnonzero(index.useful[ids])
-    if not len(useful):
-        return
-    blocks, first = np.unique(useful // BLOCK_WORDS, return_index=True)
-    sums = np.zeros((len(ids) // BLOCK_WORDS + LONG_WINDOW, index.vectors.shape[1]), dtype=np.float32)
-    sums[blocks] = np.add.reduceat(index.vectors[ids[useful]], first, axis=0)
+    blocks = ids.reshape(-1, BLOCK_WORDS)
+    sums = np.zeros((len(blocks) + LONG_WINDOW, index.vectors.shape[1]), dtype=np.float32)
+    for place in range(BLOCK_WORDS):
+        telling = np.flatnonzero(index.useful[blocks[:, place]])
+        sums[telling] += index.vectors[blocks[telling, place]]
     for width, which, known in index.groups:
         window = sum(sums[i : len(sums) - LONG_WINDOW + 1 + i] for i in range(width))
         window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
@@ -186,8 +185,16 @@ def candidates(index: LatentIndex, ids: np.ndarray) -> Iterator[tuple[int, int,
                 yield start + block, width, int(which[column]), float(near[block, column])
 
 
-def same_passage(passage: Passage, words: np.ndarray) -> float:
-    """Share of the passage that recurs in order in ``words``, or 0 if that doesn't make it a copy."""
+def same_passage(passage: Passage, words: np.ndarray, present: np.ndarray) -> float:
+    """Share of the passage that recurs in order in ``words``, or 0 if that doesn't make it a copy.
+
+    ``present`` has a false entry for every word number and is left that way.
+    """
+    present[words] = True
+    recurring = np.count_nonzero(present[passage.words])
+    present[words] = False
+    if recurring < SAME_WITH_ANSWER * len(passage.words):
+        return 0.0  # not even in another order
     share = common_length(passage.words, words) / len(passage.words)
     if share >= SAME_WORDING:
         return share
@@ -200,6 +207,7 @@ def leaks(index: LatentIndex, texts: list[str | None]) -> list[list[dict]]:
     """The benchmark items that each text holds, with the share of the passage that recurs and its first word's place."""
     out: list[list[dict]] = [[] for _ in texts]
     lot: list[tuple[int, int, np.ndarray]] = []
+    present = np.zeros(len(index.words) + 1, dtype=bool)
 
     def search() -> None:
         # Texts are laid end to end, each from a new block on, and searched at once.
@@ -215,7 +223,7 @@ def leaks(index: LatentIndex, texts: list[str | None]) -> list[list[dict]]:
             begin = (block - int(starts[k])) * BLOCK_WORDS
             if any(x["item_id"] == passage.item for x in out[text]):
                 continue
-            share = same_passage(passage, ids[begin : begin + (blocks + 1) * BLOCK_WORDS])
+            share = same_passage(passage, ids[begin : begin + (blocks + 1) * BLOCK_WORDS], present)
             if share:
                 out[text].append({"item_id": passage.item, "same_words": share, "cosine": cosine, "word": skipped + begin})
         lot.clear()
