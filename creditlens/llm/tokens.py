@@ -15,6 +15,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.session import stage
+
 #: How the vocabulary's text is split before its pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -58,6 +60,7 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     of documents that fit.  Between two limits all sums are linear, see ``totals_at``.  An empty
     histogram gives an empty table.
     """
+    histogram = stage(histogram, "tokens")  # read twice below; the texts are encoded once
     block = F.floor(F.col("n_tokens") / BLOCK)
     tokens = F.col("n_tokens") * F.col("documents")
     cells = histogram.withColumns({"block": block, "tokens": tokens})
