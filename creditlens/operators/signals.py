@@ -45,6 +45,43 @@ def situation_history(debt_rows: DataFrame) -> DataFrame:
     return monthly.withColumn("worsened", rule(F.col("worst") > prev))
 
 
+def situation_transitions(debt_rows: DataFrame) -> DataFrame:
+    """How often debtors of each lender moved from one situation to the next month's, and the share of all moves from there.
+
+    A month's state is the worst situation of any answer; months without an answer are skipped.
+    """
+    pair = ["cuit", "entidad"]
+    known = debt_rows.dropna(subset=[*pair, "situacion", "periodo"])
+    states = known.groupBy(*pair, "periodo").agg(F.max("situacion").cast("int").alias("to_situacion"))
+    before = F.lag("to_situacion").over(Window.partitionBy(*pair).orderBy("periodo"))
+    moves = states.withColumn("from_situacion", before).where(F.col("from_situacion").isNotNull())
+    counted = moves.groupBy("entidad", "from_situacion", "to_situacion").agg(F.count("*").alias("transitions"))
+    leaving = F.sum("transitions").over(Window.partitionBy("entidad", "from_situacion"))
+    return counted.withColumn("share", F.col("transitions") / leaving)
+
+
+def lender_exposure(parsed: DataFrame, debt_rows: DataFrame, entities: DataFrame, distressed_from: int = 4) -> DataFrame:
+    """Each lender's current debts: in total, in distress, and sound here while the debtor is in distress elsewhere."""
+    latest = parsed.where("readable").groupBy("cuit").agg(F.max_by("reply_id", F.struct("requested_at", "reply_id")).alias("reply_id"))
+    debts = debt_rows.dropna(subset=["cuit", "entidad"]).join(latest.select("reply_id"), "reply_id")
+    debts = debts.select("cuit", "entidad", F.coalesce("deuda", F.lit(0.0)).alias("debt"), rule(F.col("situacion") >= distressed_from).alias("distressed"))
+    # A debtor is in distress elsewhere if the first or last of its distressed lenders is another one.
+    troubled, debtor = F.when(F.col("distressed"), F.col("entidad")), Window.partitionBy("cuit")
+    elsewhere = rule((F.min(troubled).over(debtor) != F.col("entidad")) | (F.max(troubled).over(debtor) != F.col("entidad")))
+    debts = debts.withColumn("hidden", ~F.col("distressed") & elsewhere)
+    per_debtor = debts.groupBy("entidad", "cuit").agg(
+        F.sum("debt").alias("debt"), *[F.sum(F.when(F.col(c), F.col("debt")).otherwise(0.0)).alias(c) for c in ("distressed", "hidden")]
+    )
+    lenders = per_debtor.groupBy("entidad").agg(
+        F.count("*").alias("debtors"), F.sum("debt").alias("total_debt"), F.sum("distressed").alias("distressed_debt"),
+        F.sum("hidden").alias("hidden_debt"), F.max("debt").alias("largest"),
+    )
+    names = entities.groupBy(F.col("codigo_entidad").alias("entidad")).agg(F.min(F.trim("denominacion")).alias("entity_name"))
+    return lenders.join(names, "entidad", "left").select(
+        "entidad", "entity_name", "debtors", "total_debt", "distressed_debt", "hidden_debt", F.try_divide("largest", "total_debt").alias("top_debtor_share")
+    )
+
+
 def current_cheques(reports: DataFrame) -> DataFrame:
     """One row per cheque (codigo_entidad, numero_cheque): its latest parsed report."""
     cols = [c for c in REPORT_COLUMNS if c not in ("codigo_entidad", "numero_cheque")]

@@ -63,6 +63,17 @@ def situation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.situation_history(registry.debts(_parsed_replies(spark, tables_dir)))
 
 
+def debtor_situation_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migration matrix of debt situations at each lending entity, month to month."""
+    return signals.situation_transitions(registry.debts(_parsed_replies(spark, tables_dir)))
+
+
+def lender_credit_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current exposure of each lending entity, with debts of debtors who are in distress elsewhere."""
+    parsed = _parsed_replies(spark, tables_dir)
+    return signals.lender_exposure(parsed, registry.debts(parsed), read_table(spark, tables_dir, "bank_entities"))
+
+
 def cheque_report_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per cheque report with detail count and sorted distinct causes."""
     return cheques.parse_reports(read_table(spark, tables_dir, "cheque_reports"))
