@@ -24,6 +24,12 @@ def training_row(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 3 != 1
 
 
+def even_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, chosen by the hash of ``key``, or all if it has no more."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.shiftrightunsigned(F.xxhash64(key), 2) <= int(share * (2**62 - 1)))
+
+
 #: Ways in which the rows of one key are dealt out by ``salted_join``.
 SALTS = 16
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.llm.frames import even_sample
+
 #: Labelled documents that the trees are fitted on, about; more are sampled evenly by id.
 TRAINING_DOCS = 20_000
 TREES, DEPTH, BINS = 80, 4, 64
@@ -114,8 +116,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", training_d
     Null labels are left out.  With no labelled documents, or only one class, every score is the same.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("__label"))
-    share = min(1.0, training_docs / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = even_sample(known, "doc_id", training_docs)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     rows = texts.select(_statistics_of("text").alias("x"), "__label").toPandas()
     x = np.array(rows["x"].tolist(), dtype=np.float64).reshape(-1, len(STATISTICS))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from creditlens.llm.deobfuscate import Restorer, letter_triples
+from creditlens.llm.frames import even_sample
 from creditlens.session import stage
 
 #: Labelled documents that the terms are learned from, about; more are sampled evenly by id.
@@ -108,8 +109,7 @@ def learn(docs: DataFrame, labels: DataFrame, triples: np.ndarray, label: str =
     much copied toxic text holds would count as toxic.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("__label"))
-    share = min(1.0, training_docs / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = even_sample(known, "doc_id", training_docs)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy(_sketch("text").alias("sketch"))
     texts = texts.agg(F.max(F.struct("__label", "text")).alias("one")).select("one.*")
     plain = ToxicityModel({}, 0.0, triples)
