@@ -2,8 +2,9 @@
 
 Benchmark passages become TF-IDF vectors, weighted by how rare their words are in the whole corpus.  A
 randomised singular value decomposition, summed up over the executors, gives the latent space that
-spans them.  Windows of every document are projected into it and compared by cosine.  What comes
-close is then checked word by word: the longest common subsequence must cover most of the
+spans them.  Windows of every document are projected into it and compared by cosine.  Runs of words
+that a document shares with a passage are looked up besides, as foreign words in a window can outweigh
+a passage that has become common.  What comes close is then checked word by word: the longest common subsequence must cover most of the
 passage, or a good part of it together with the passage's answer.
 """
 
@@ -26,9 +27,11 @@ PASSAGE_WORDS = 64
 BLOCK_WORDS = 16
 SHORT_WINDOW, LONG_WINDOW = 2, 5
 RANK = 128
-#: Words in a larger share of the documents say nothing about a passage's subject.
-COMMON_SHARE = 0.1
 LEAST_COSINE = 0.75
+#: Words in a row that are looked up as they are.
+RUN_WORDS = 4
+#: Shared runs looked at together, which bounds the memory that a phrase of many passages takes.
+RUNS_AT_ONCE = 4096
 #: Share of a passage's words that must recur in order; less is enough where its answer recurs too.
 SAME_WORDING, SAME_WITH_ANSWER, SAME_ANSWER = 0.8, 0.6, 0.8
 #: Last words of an item that count as its answer if it has no column for it.
@@ -62,6 +65,14 @@ class Passage:
     answer: np.ndarray
 
 
+def run_keys(ids: np.ndarray) -> np.ndarray:
+    """A hash of the ``RUN_WORDS`` words from each place on."""
+    keys = np.zeros(max(0, len(ids) - RUN_WORDS + 1), dtype=np.uint64)
+    for i in range(RUN_WORDS):
+        keys = (keys + ids[i : i + len(keys)].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return keys
+
+
 @dataclass
 class LatentIndex:
     """The benchmark's words and passages, each word's latent vector and the passages' by window length."""
@@ -73,6 +84,25 @@ class LatentIndex:
 
     def __post_init__(self):
         self.useful = self.vectors.any(axis=1)
+        keys = [run_keys(p.words) for p in self.passages]
+        sizes = np.array([len(k) for k in keys], dtype=np.int64)
+        runs = np.concatenate([np.zeros(0, np.uint64), *keys])
+        order = np.argsort(runs, kind="stable")
+        self.runs = runs[order]
+        self.run_passage = np.repeat(np.arange(len(keys)), sizes)[order]
+        self.run_place = (np.arange(len(runs)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
+        # Most runs of a text are in no passage, which one look at this table tells.
+        self.known_run = np.zeros(1 << 22, dtype=bool)
+        self.known_run[self.runs >> np.uint64(42)] = True
+        # Each replaced word breaks RUN_WORDS runs at most; so many are left in a copy.
+        lengths = np.array([len(p.words) for p in self.passages], dtype=np.int64)
+        replaced = lengths - np.ceil(SAME_WORDING * lengths).astype(np.int64)
+        self.least_runs = np.maximum(1, lengths - RUN_WORDS + 1 - RUN_WORDS * replaced)
+
+    def cosine(self, number: int, words: np.ndarray) -> float:
+        """How near ``words`` are to a passage in the latent space."""
+        a, b = self.vectors[self.passages[number].words].sum(axis=0), self.vectors[words].sum(axis=0)
+        return float(a @ b / max(float(np.linalg.norm(a) * np.linalg.norm(b)), 1e-12))
 
 
 def common_length(a: np.ndarray, b: np.ndarray) -> int:
@@ -157,7 +187,8 @@ def build_index(docs: DataFrame, items: DataFrame, text: str = "text") -> Latent
         cuts = range(0, max(1, len(found) - BLOCK_WORDS), PASSAGE_WORDS)
         passages += [Passage(r.item_id, found[c : c + PASSAGE_WORDS], answer) for c in cuts if len(found)]
     frequency, total = document_frequencies(docs, words, text)
-    weights = np.where(frequency <= COMMON_SHARE * total, np.log((total + 1) / (frequency + 1)), 0.0)
+    # Never 0: a passage copied into most documents makes all its words common.
+    weights = np.log1p((total + 1) / (frequency + 1))
     if not passages:
         return LatentIndex({}, [], np.zeros((1, 1), np.float32), [])
     base = latent_space(items, words, weights)
@@ -185,6 +216,28 @@ def candidates(index: LatentIndex, ids: np.ndarray) -> Iterator[tuple[int, int,
                 yield start + block, width, int(which[column]), float(near[block, column])
 
 
+def shared_runs(index: LatentIndex, ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """``(place, start, passage)`` of every passage that recurs with no more than some words replaced.
+
+    ``place`` is where the first shared run stands, ``start`` where the whole passage would begin.
+    """
+    keys = run_keys(ids)
+    places = np.flatnonzero(index.known_run[keys >> np.uint64(42)])
+    first, last = (np.searchsorted(index.runs, keys[places], side) for side in ("left", "right"))
+    shared = last > first
+    places, first, counts = places[shared], first[shared], (last - first)[shared]
+    # Pieces overlap by a passage, so that each copy lies whole in one of them.
+    for begin in range(0, len(places), RUNS_AT_ONCE):
+        piece = slice(begin, begin + RUNS_AT_ONCE + PASSAGE_WORDS)
+        n = counts[piece]
+        entry = np.repeat(first[piece] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        place, passage = np.repeat(places[piece], n), index.run_passage[entry]
+        start = place - index.run_place[entry]
+        _, one, runs = np.unique(passage * (len(ids) + PASSAGE_WORDS) + start + PASSAGE_WORDS, return_index=True, return_counts=True)
+        one = one[runs >= index.least_runs[passage[one]]]
+        yield from zip(place[one].tolist(), start[one].tolist(), passage[one].tolist())
+
+
 def same_passage(passage: Passage, words: np.ndarray, present: np.ndarray) -> float:
     """Share of the passage that recurs in order in ``words``, or 0 if that doesn't make it a copy.
 
@@ -216,16 +269,25 @@ def leaks(index: LatentIndex, texts: list[str | None]) -> list[list[dict]]:
         row = np.full(starts[-1] * BLOCK_WORDS, len(index.words), dtype=np.int32)
         for begin, (_, _, ids) in zip(starts, lot):
             row[begin * BLOCK_WORDS : begin * BLOCK_WORDS + len(ids)] = ids
-        for block, blocks, number, cosine in candidates(index, row):
-            k = int(np.searchsorted(starts, block, side="right")) - 1
+
+        def check(place: int, start: int, size: int, number: int, cosine: float | None = None) -> None:
+            k = int(np.searchsorted(starts, place // BLOCK_WORDS, side="right")) - 1
             text, skipped, ids = lot[k]
             passage = index.passages[number]
-            begin = (block - int(starts[k])) * BLOCK_WORDS
             if any(x["item_id"] == passage.item for x in out[text]):
-                continue
-            share = same_passage(passage, ids[begin : begin + (blocks + 1) * BLOCK_WORDS], present)
+                return
+            start -= int(starts[k]) * BLOCK_WORDS
+            begin = max(0, start)
+            words = ids[begin : start + size]
+            share = same_passage(passage, words, present)
             if share:
+                cosine = index.cosine(number, words) if cosine is None else cosine
                 out[text].append({"item_id": passage.item, "same_words": share, "cosine": cosine, "word": skipped + begin})
+
+        for block, blocks, number, cosine in candidates(index, row):
+            check(block * BLOCK_WORDS, block * BLOCK_WORDS, (blocks + 1) * BLOCK_WORDS, number, cosine)
+        for place, start, number in shared_runs(index, row):
+            check(place, start, len(index.passages[number].words), number)
         lot.clear()
 
     held = 0
