@@ -23,9 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 #: Words of a benchmark passage; longer items are cut into several.
 PASSAGE_WORDS = 64
-#: Documents are summed in blocks of so many words; a window is 2 blocks for short passages, else 5.
+#: Documents are summed in blocks of so many words; a window is 2 to 5 blocks, as its passage is long.
 BLOCK_WORDS = 16
-SHORT_WINDOW, LONG_WINDOW = 2, 5
+LONG_WINDOW = PASSAGE_WORDS // BLOCK_WORDS + 1
 RANK = 128
 LEAST_COSINE = 0.75
 #: Words in a row that are looked up as they are.
@@ -195,8 +195,9 @@ def build_index(docs: DataFrame, items: DataFrame, text: str = "text") -> Latent
     vectors = np.vstack([weights[:, None] * base, np.zeros(base.shape[1])]).astype(np.float32)
     known = np.array([vectors[p.words].sum(axis=0) for p in passages])
     known /= np.maximum(np.linalg.norm(known, axis=1, keepdims=True), 1e-12)
-    short = np.array([len(p.words) <= BLOCK_WORDS for p in passages])
-    groups = [(n, np.flatnonzero(which), known[which]) for n, which in ((SHORT_WINDOW, short), (LONG_WINDOW, ~short)) if which.any()]
+    # A passage that starts within a block needs one more; of two windows, one then holds most of it.
+    widths = np.array([max(1, round(len(p.words) / BLOCK_WORDS)) + 1 for p in passages])
+    groups = [(int(n), np.flatnonzero(widths == n), known[widths == n]) for n in np.unique(widths)]
     return LatentIndex(words, passages, vectors, groups)
 
 
