@@ -23,6 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 #: Words of a benchmark passage; longer items are cut into several.
 PASSAGE_WORDS = 64
+#: Words between the starts of an item's passages, so that any excerpt as long as a passage holds most of one.
+PASSAGE_STEP = 16
 #: Documents are summed in blocks of so many words; a window is 2 to 5 blocks, as its passage is long.
 BLOCK_WORDS = 16
 LONG_WINDOW = PASSAGE_WORDS // BLOCK_WORDS + 1
@@ -184,8 +186,9 @@ def build_index(docs: DataFrame, items: DataFrame, text: str = "text") -> Latent
     for r in rows:
         found = word_ids(r.text, words)
         answer = word_ids(r.answer, words) if r.answer else found[-ANSWER_WORDS:]
-        cuts = range(0, max(1, len(found) - BLOCK_WORDS), PASSAGE_WORDS)
-        passages += [Passage(r.item_id, found[c : c + PASSAGE_WORDS], answer) for c in cuts if len(found)]
+        # The end of a long item also counts by itself, however short its last passage is.
+        cuts = {*range(0, max(1, len(found) - BLOCK_WORDS), PASSAGE_WORDS), *range(0, len(found) - PASSAGE_WORDS, PASSAGE_STEP), max(0, len(found) - PASSAGE_WORDS)}
+        passages += [Passage(r.item_id, found[c : c + PASSAGE_WORDS], answer) for c in sorted(cuts) if len(found)]
     frequency, total = document_frequencies(docs, words, text)
     # Never 0: a passage copied into most documents makes all its words common.
     weights = np.log1p((total + 1) / (frequency + 1))
