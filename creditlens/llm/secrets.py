@@ -33,10 +33,11 @@ REACH = 300
 
 KINDS = ("assign", "access", "hex", "secret", "account", "endpoint")
 #: What a part must have near it to be reported, if it is a weak candidate.
-COMPLEMENTS = {"secret": ("access", "account"), "account": ("assign", "hex", "secret"), "endpoint": ("assign", "hex", "secret")}
+COMPLEMENTS = {"secret": ("access", "account", "endpoint"), "account": ("assign", "hex", "secret"), "endpoint": ("assign", "hex", "secret")}
 
 _WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-_ACCOUNT_WORDS = ("user", "login", "account", "client", "key", "tenant")
+#: Every account name or service address holds one of these.
+_COMPANY_WORDS = ("user", "login", "account", "client", "key", "tenant", "://", "host", "endpoint", "server")
 #: Marks hexadecimal digits as ``h``, which finds long runs without a pattern search.
 _HEX_MARKS = bytes(104 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -65,8 +66,8 @@ def _random_looking(value: str) -> bool:
 def weak_spans(text: str, certain: list[Span]) -> list[Span]:
     """Candidates that need company; those that lie in a certain span are part of it."""
     lower = text.lower()
-    if not certain and not any(w in lower for w in _ACCOUNT_WORDS):
-        return []  # a random string or an address has no company here
+    if not certain and not any(w in lower for w in _COMPANY_WORDS):
+        return []  # a random string has no company here
     found = [("secret", *m.span()) for m in RANDOM_STRING.finditer(text) if _random_looking(m[0])]
     found += [("account", *m.span()) for m in ACCOUNT.finditer(text)]
     found += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
