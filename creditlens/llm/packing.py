@@ -20,7 +20,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 #: Cost of a sequence in token units: its length, attention over it, and the overhead of one more sequence.
 ATTENTION, OVERHEAD = 1 / 65536, 64
-#: Pieces packed together, which bounds a task's memory; every partition is packed in such blocks.
+#: Documents dealt to a task, about; enough to fill each other's gaps.
+DOCUMENTS_TOGETHER = 10_000
+#: Pieces packed together at most, which bounds a task's memory where documents are very long.
 BLOCK = 200_000
 
 
@@ -61,7 +63,7 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", length: str = "n_tokens", capa
     ``length``, ``sequence_id``, ``capacity`` of that sequence and the piece's ``offset`` in it.
     A document longer than every capacity is cut into pieces; all others stay whole.  Null and
     zero lengths make an empty piece, so no document is lost; repeated rows are packed as often as
-    they occur.  Partitions are packed on their own, without a shuffle.
+    they occur.  Ids and lengths are dealt into even blocks first, so small input files waste no room.
     """
     key = docs.schema[doc_id].dataType
     largest = max(capacities)
@@ -92,4 +94,7 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", length: str = "n_tokens", capa
             yield close()
 
     lengths = F.greatest(F.coalesce(F.col(length).cast("long"), F.lit(0)), F.lit(0))
-    return docs.select(F.col(doc_id).alias("doc_id"), lengths.alias("length")).mapInArrow(packed, schema)
+    blocks = max(1, -(-docs.count() // DOCUMENTS_TOGETHER))
+    dealt = docs.select(F.col(doc_id).alias("doc_id"), lengths.alias("length")).repartition(blocks)
+    # Sorted, as rows arrive in any order and ties go to the earlier one.
+    return dealt.sortWithinPartitions("doc_id", "length").mapInArrow(packed, schema)

@@ -54,6 +54,13 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id string, n_tokens long")).count() == 0
 
 
+def test_packing_fills_sequences_across_small_partitions(spark):
+    docs = spark.range(0, 600, 1, 150).select(F.col("id").alias("doc_id"), (F.col("id") % 7 * 40 + 270).alias("n_tokens"))
+    packed = packing.pack(docs)
+    room = packed.select("sequence_id", "capacity").distinct().agg(F.sum("capacity")).first()[0]
+    assert packed.count() == 600 and packed.agg(F.sum("length")).first()[0] > 0.95 * room
+
+
 def test_shards_respect_the_limit_and_keep_small_keys_whole(spark, tmp_path):
     rows = spark.range(6000).select(F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 1500).alias("k"), F.when(F.col("id") == 5, 9000).otherwise(100).alias("size"), F.lit("old").alias("shard"))
     got = sharding.assign_shards(rows, "k", F.col("size"), 4000)
