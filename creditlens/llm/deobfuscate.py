@@ -27,13 +27,14 @@ LOOKALIKES = {
 SEPARATORS = set(".-_*~'`^/\\,:;# ")
 #: Costs of the channel in nats: a look-alike, a separator within a word, a letter repeated, a sign kept as it is, a word break.
 SWAP, SPLIT, REPEAT, KEEP, BREAK = 1.0, 0.5, 0.7, 6.0, 2.0
-#: Longer runs of signs are keys, links or numbers rather than disguised words.
-LONGEST_WORD = 40
+#: Letters of a reading that stay open; what lies further back is settled, which keeps long runs linear.
+OPEN_LETTERS = 200
 #: Readings kept at each place of the lattice.
 BEAM = 48
-#: Three or more single signs with gaps between them, as in "i d i o t".
-SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!])(?:[ .*-]+(?:[^\W_]|[@$!])){2,}(?!\S)")
-_SPACED_START = re.compile(r" [^\s] [^\s] [^\s](?:\s|$)| [^\s](?: ?[.*-] ?[^\s]){2}")
+#: Three or more single signs with gaps between them, as in "i d i o t"; possessive repeats cannot backtrack.
+SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!])(?:[ .*-]++(?:[^\W_]|[@$!])(?!\w)){2,}+")
+#: The last two signs of such a run, which are found faster and which most texts lack.
+_SPACED_END = re.compile(r"[ .*-](?:[^\W_]|[@$!])[ .*-]++(?:[^\W_]|[@$!])(?!\w)")
 
 #: Symbol of each Latin-1 sign: 0 for a gap, 1 to 26 for letters, 27 for digits and other letters.
 _SYMBOLS = bytes(
@@ -98,6 +99,7 @@ class Restorer:
     def best(self, signs: str, breaks: bool = False) -> str:
         """The likeliest reading of lower-case ``signs``; with ``breaks``, several words can come out."""
         ahead: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        settled: list[str] = []
         runs = [(c, 1) for c in signs if c not in SEPARATORS] if breaks else [(c, len(list(g))) for c, g in groupby(signs)]
         for sign, n in runs:
             now, ahead = ahead, {}
@@ -111,23 +113,27 @@ class Restorer:
                         ahead[x, y] = (cost, word + letters)
             if len(ahead) > BEAM:
                 ahead = dict(sorted(ahead.items(), key=lambda kv: kv[1])[:BEAM])
-        return min((cost + self.cost[a][b][0], word) for (a, b), (cost, word) in ahead.items())[1]
+            likeliest = min(ahead.values())[1]
+            if len(likeliest) > OPEN_LETTERS:
+                start = likeliest[: OPEN_LETTERS // 2]
+                settled.append(start)
+                ahead = {k: (cost, word[len(start) :]) for k, (cost, word) in ahead.items() if word.startswith(start)}
+        return "".join(settled) + min((cost + self.cost[a][b][0], word) for (a, b), (cost, word) in ahead.items())[1]
 
     def word(self, token: str) -> str:
-        """What a lower-case token without white space says; plain words, numbers and long keys stay."""
+        """What a lower-case token without white space says; plain words and numbers stay."""
         core = fold(token.strip(".,;:!?\"'()[]{}*#%&$~-_/\\|<>=+`^"))
         lead = token.startswith(("$", "!", "(", "|", "+")) or token.endswith(("$", "!", "|", "+"))
         if core.isalpha() and not any(a == b == c for a, b, c in zip(core, core[1:], core[2:])):
             return core
         if lead and not core.isalpha():
             core = fold(token.strip(".,;:?\"'*#%&~-_/"))
-        if not any(c.isalpha() for c in core) or len(core) > LONGEST_WORD:
+        if not any(c.isalpha() for c in core):
             return core
         return self.best(core)
 
     def spaced(self, text: str) -> set[str]:
         """Words that a text spells with gaps between their letters."""
-        if not _SPACED_START.search(f" {text}"):
+        if not _SPACED_END.search(text):
             return set()
-        found = (m[0] for m in SPACED.finditer(text) if len(m[0]) <= 4 * LONGEST_WORD)
-        return {word for signs in found for word in self.best(fold(signs), breaks=True).split()}
+        return {word for m in SPACED.finditer(text) for word in self.best(fold(m[0]), breaks=True).split()}
