@@ -22,9 +22,10 @@ ACCESS_ID = re.compile(r"AKIA[A-Z0-9]+")
 HEX_KEY = re.compile(r"[0-9a-f]{24,}")
 LEAST_VALUE, LEAST_ACCESS_ID = 6, 20
 
-RANDOM_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,200}={0,2}(?![A-Za-z0-9+/_=-])")
-ACCOUNT = re.compile(r"""\b(?:user(?:name|_id)?|login|account(?:_id)?|client_?id|key_?id|tenant)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{3,100})""", re.ASCII | re.IGNORECASE)
-ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]{4,500}|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,100}(?::[0-9]{2,5})?)""", re.ASCII | re.IGNORECASE)
+#: Possessive repeats cannot backtrack, which keeps runs of any length linear.
+RANDOM_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/_=-])")
+ACCOUNT = re.compile(r"""\b(?:user(?:name|_id)?|login|account(?:_id)?|client_?id|key_?id|tenant)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{3,}+)""", re.ASCII | re.IGNORECASE)
+ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+.-]{1,20}://[^\s"'<>]{4,}+|(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,}+(?::[0-9]{2,5})?)""", re.ASCII | re.IGNORECASE)
 PARAGRAPH = re.compile(r"\n[ \t\r]*\n")
 #: Bits a sign that a random-looking string must carry.
 LEAST_ENTROPY = 3.5
