@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm import decontaminate, nearest, packing, privacy, quality, secrets, sharding, simhash, tokens, toxicity
+from creditlens.llm import decontaminate, lexical, nearest, packing, privacy, quality, resampling, secrets, sharding, simhash, token_files, tokens, toxicity
 from creditlens.llm.frames import read, training_row
+from creditlens.session import run_dir
 
 
 def _joined(spans: Column) -> Column:
@@ -90,3 +91,21 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every twentieth vector, the others with the largest inner products."""
     vectors = read(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), nearest.whole_components("embedding").alias("v"))
     return nearest.largest_products(vectors, vectors.where("id % 20 = 0"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and which ones are drawn to resemble it as a collection."""
+    return resampling.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as read back from the token files just written: its place, length and checksum."""
+    path = run_dir(spark, "token_files")
+    token_files.write_token_files(read(spark, tables_dir, "documents"), path)
+    written = token_files.read_token_files(spark, path)
+    return written.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that best match the words of each benchmark item."""
+    return lexical.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
