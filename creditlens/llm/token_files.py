@@ -52,6 +52,8 @@ REMEMBERED_CHARS = 16 << 20
 _BLANK, _SIGN = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _WORD = re.compile(f"{_BLANK}*{_SIGN}+|{_BLANK}+")
 _WORD_END = re.compile(f"(?<={_SIGN})(?={_BLANK})")
+#: Signs that tokenizers never join with a letter or digit before them; an apostrophe they may.
+_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def _vocabulary(path: str | None) -> str:
@@ -68,7 +70,7 @@ def text_pieces(text: str) -> Iterator[str]:
 
 
 class Encoder:
-    """Encodes texts with a tokenizer that always splits them where white space begins.
+    """Encodes texts with a tokenizer that always splits them where white space begins, and words from punctuation behind them.
 
     So a word with the white space before it has the same ids in every text, and the tokenizer sees each
     word once for as long as it is remembered.
@@ -78,17 +80,27 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._known: dict[str, bytes] = {}
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._known: dict[str, bytes] = {"": b""}
         self._held = 0
 
+    def _parts(self, word: str) -> tuple[str, str]:
+        """A word and the punctuation that ends it, if the tokenizer splits them; most words occur with and without."""
+        stem = word.rstrip(_PUNCTUATION)
+        split = stem[-1:].isalnum() and not any(s in word for s in self._special)
+        return (stem, word[len(stem) :]) if split else (word, "")
+
     def _learn(self, words: list[str]) -> None:
         if self._held > REMEMBERED_CHARS:
-            self._known.clear()
+            self._known = {"": b""}
             self._held = 0
-        fresh = list({w for w in words if w not in self._known})
-        for word, found in zip(fresh, self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
-            self._held += len(word)
+        fresh = {w: self._parts(w) for w in words if w not in self._known}
+        parts = list({p for pair in fresh.values() for p in pair if p not in self._known})
+        for part, found in zip(parts, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self._known[part] = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
+        for word, (stem, end) in fresh.items():
+            self._known[word] = self._known[stem] + self._known[end]
+        self._held += sum(map(len, fresh))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian integers of ``width`` bytes; none for null and empty texts."""
