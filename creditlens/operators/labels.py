@@ -31,10 +31,11 @@ def label_by_rules(df: DataFrame, rules: list[tuple[str, F.Column]], keys: list[
 
 
 def yearly_net_income(panel: DataFrame) -> DataFrame:
-    """(ticker, year, net_income) summed over the quarters with a value; empty years vanish."""
+    """(ticker, year, net_income) summed over the quarters with a value; empty years vanish, and so do periods
+    that don't start with a year."""
     return (
-        panel.where(F.col("net_income").isNotNull())
-        .groupBy("ticker", F.substring("period", 1, 4).cast("int").alias("year"))
+        panel.where(F.col("net_income").isNotNull() & F.substring("period", 1, 4).try_cast("int").isNotNull())
+        .groupBy("ticker", F.substring("period", 1, 4).try_cast("int").alias("year"))
         .agg(F.sum("net_income").alias("net_income"))
     )
 
@@ -69,7 +70,7 @@ def event_target(panel: DataFrame, events: DataFrame, runs: DataFrame) -> DataFr
     years = runs.select("ticker", F.explode(F.sequence("first_year", "last_year")).alias("year")).distinct()
     labelled = (
         panel.select("ticker", "period", "total_equity")
-        .withColumn("year", F.substring("period", 1, 4).cast("int"))
+        .withColumn("year", F.substring("period", 1, 4).try_cast("int"))
         .join(quarter_events, ["ticker", "period"], "left")
         .join(years.withColumn("loss_run", F.lit(True)), ["ticker", "year"], "left")
     )

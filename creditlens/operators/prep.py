@@ -8,59 +8,69 @@ transform is a narrow projection that needs no join.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import json
 import math
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.arithmetic import clip
 from creditlens.operators.neighbours import knn_candidates
-from creditlens.operators.quantiles import column_quantiles
+from creditlens.operators.quantiles import column_quantiles, rank_within
 
 
-def positions(df: DataFrame, order: tuple[str, str] = ("period", "ticker")) -> tuple[DataFrame, int]:
-    """Add the 0-based global position in (period, ticker) order without a global sort.
+def rows_at(df: DataFrame, places: list[int], counts: dict[str, int]) -> list[tuple[str, str]]:
+    """(period, ticker) of the rows at some 0-based places in that order; ``counts`` has the rows per period.
 
-    Rows per period form a small table (one row per period) whose running totals give each
-    period's offset; the position inside a period comes from a window over that period only.
+    The counts tell in which period a place lies, so only the tickers of those periods are ranked, by a
+    distributed sort.
     """
-    major, minor = order
-    counts = df.groupBy(major).count().collect()
-    offsets, total = {}, 0
-    for row in sorted(counts, key=lambda r: r[major]):
-        offsets[row[major]] = total
-        total += row["count"]
-    if offsets:
-        offset_col = F.element_at(F.create_map(*[x for kv in offsets.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]), F.col(major))
-    else:
-        offset_col = F.lit(0)
-    inside = F.row_number().over(Window.partitionBy(major).orderBy(minor)) - 1
-    return df.withColumn("_pos", offset_col + inside), total
+    periods = sorted(counts)
+    starts = [0, *itertools.accumulate(counts[p] for p in periods)]
+    at = [bisect.bisect_right(starts, place) - 1 for place in places]
+    wanted = {(periods[i], place - starts[i]) for i, place in zip(at, places)}
+    tickers = df.where(F.col("period").isin([p for p, _ in wanted])).select("period", "ticker")
+    ranked = rank_within(tickers, ["period"], "ticker")
+    found = ranked.where(reduce(or_, [(F.col("period") == p) & (F.col("_rank") == r) for p, r in wanted]))
+    names = {(r["period"], r["_rank"]): r["ticker"] for r in found.collect()}
+    return [(periods[i], names[periods[i], place - starts[i]]) for i, place in zip(at, places)]
+
+
+def _from(row: tuple[str, str]) -> F.Column:
+    """True for ``row`` and all rows after it."""
+    return (F.col("period") > row[0]) | (F.col("period") == row[0]) & (F.col("ticker") >= row[1])
+
+
+def _rows_per_period(df: DataFrame) -> dict[str, int]:
+    return {r["period"]: r["count"] for r in df.groupBy("period").count().collect()}
 
 
 def chronological_split(df: DataFrame, test_size: float = 0.2) -> DataFrame:
     """``split`` = 'test' for the last floor(n * test_size) rows in (period, ticker) order,
     'train' otherwise; ``straddles`` flags a period holding both train and test rows."""
-    ranked, n = positions(df)
-    n_test = int(math.floor(n * test_size))
-    cut = n - n_test
-    out = ranked.withColumn("split", F.when(F.col("_pos") >= cut, F.lit("test")).otherwise(F.lit("train")))
-    bounds = out.groupBy("split").agg(F.max("period").alias("hi"), F.min("period").alias("lo")).collect()
-    b = {r["split"]: r for r in bounds}
-    straddles = "train" in b and "test" in b and b["train"]["hi"] == b["test"]["lo"]
-    return out.withColumn("straddles", F.lit(bool(straddles))).drop("_pos")
+    counts = _rows_per_period(df)
+    n = sum(counts.values())
+    cut = n - int(math.floor(n * test_size))
+    if cut in (0, n):
+        return df.withColumns({"split": F.lit("train" if cut else "test"), "straddles": F.lit(False)})
+    first = rows_at(df, [cut], counts)[0]
+    straddles = cut > sum(c for p, c in counts.items() if p < first[0])
+    return df.withColumns({"split": F.when(_from(first), F.lit("test")).otherwise(F.lit("train")), "straddles": F.lit(straddles)})
 
 
 def time_folds(train: DataFrame, k: int = 5) -> DataFrame:
     """``fold`` 0 for the earliest rows, then k test blocks of floor(n / (k + 1)) rows each."""
-    ranked, n = positions(train)
+    counts = _rows_per_period(train)
+    n = sum(counts.values())
     block = n // (k + 1)
-    start = n - k * block
-    fold = F.when((F.lit(block) == 0) | (F.col("_pos") < start), F.lit(0)).otherwise(
-        ((F.col("_pos") - start) / max(block, 1)).cast("int") + 1
-    )
-    return ranked.withColumn("fold", fold.cast("int")).drop("_pos")
+    if not block:
+        return train.withColumn("fold", F.lit(0))
+    firsts = rows_at(train, [n - i * block for i in range(k, 0, -1)], counts)
+    return train.withColumn("fold", sum((_from(row).cast("int") for row in firsts), F.lit(0)))
 
 
 # ---------------------------------------------------------------- fitted statistics

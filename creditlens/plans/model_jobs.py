@@ -46,11 +46,11 @@ def _folded_train(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
     return stage(prep.time_folds(train, k), "folded_train")
 
 
-def grid_search_tuning(spark: SparkSession, tables_dir: str, k: int = 5, parallelism: int = 4) -> DataFrame:
+def grid_search_tuning(spark: SparkSession, tables_dir: str, k: int = 5, parallelism: int = 8) -> DataFrame:
     """Mean F1 over expanding time folds for every forest and boosting candidate; the best
     is refitted on all training rows and saved."""
     folded = _folded_train(spark, tables_dir, k)
-    results = models.tune(folded, RATIOS, k, parallelism=parallelism)
+    results = models.tune(folded, RATIOS, k, parallelism)
     best = next(r for r in results if r["best"])
     model = models.fit(best["model"], folded, RATIOS, json.loads(best["params"]))
     models.save_bundle(spark, run_dir(spark, "tuned_model"), model, None, best["model"], json.loads(best["params"]), RATIOS)
@@ -115,22 +115,28 @@ def model_bundle_persist(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_batch(spark: SparkSession, bundle_path: str, batch: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Apply a saved bundle (preprocessor inside) to raw ratio rows, keys carried through."""
+    """Apply a saved bundle (preprocessor inside) to raw feature rows.
+
+    All columns of ``batch`` are kept as they are, then come ``distress_probability`` and ``prediction``,
+    which replace older columns of these names.
+    """
     bundle = models.load_bundle(spark, bundle_path)
     features = bundle["settings"]["features"]
-    ready = bundle["preprocessor"].transform(batch) if bundle["preprocessor"] is not None else batch
-    scored = models.score(bundle["model"], ready.select(*KEY, *features), threshold)
+    kept = [c for c in batch.columns if c not in ("distress_probability", "prediction")]
+    rows = batch.select(F.struct(*kept).alias("_row"), *[F.col(c) for c in dict.fromkeys([*KEY, *features])])
+    ready = bundle["preprocessor"].transform(rows) if bundle["preprocessor"] is not None else rows
+    scored = models.score(bundle["model"], ready, threshold)
     label = F.when(F.col("distress_probability") > F.lit(threshold), F.lit("Distress")).otherwise(F.lit("Healthy"))
-    return scored.select(*KEY, "distress_probability", label.alias("prediction"))
+    return scored.select("_row.*", "distress_probability", label.alias("prediction"))
 
 
 def batch_scoring(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Score the raw test rows with the saved bundle of the training job and write them."""
+    """Score the raw test rows with the saved bundle of the training job, and write them with all their columns."""
     job = _training_job(spark, tables_dir)
     raw = prep_jobs.split_rows(spark, tables_dir).where(F.col("split") == "test").select(*KEY, *RATIOS)
     out = run_dir(spark, "batch_scoring")
     write_table(score_batch(spark, job["bundle"], raw, threshold), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select(*KEY, "distress_probability", "prediction")
 
 
 def learning_curve(spark: SparkSession, tables_dir: str, shares: tuple[float, ...] = (0.2, 0.4, 0.6, 0.8, 1.0)) -> DataFrame:
