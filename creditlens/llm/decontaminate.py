@@ -42,6 +42,8 @@ ANSWER_WORDS = 8
 ITEMS_AT_ONCE = 5_000
 #: Words looked at together, which bounds the memory that a batch or a long text takes.
 WORDS_AT_ONCE = 200_000
+#: Words whose rows of the latent space a task sends back together.
+WORDS_IN_SLICE = 1024
 PUNCTUATION = ".,;:!?\"'()[]{}*#%&$<>|_-/\\…«»„“”‘’¿¡"
 
 
@@ -167,10 +169,15 @@ def latent_space(items: DataFrame, words: dict[str, int], weights: np.ndarray, r
                     row = n * weight[found]
                     row /= max(float(np.linalg.norm(row)), 1e-12)
                     total[found] += row[:, None] * (row @ base[found])[None, :]
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], type=pa.binary())], names=["part"])
-
-        parts = items.select("text").mapInArrow(task, "part binary").toLocalIterator()
-        return sum((np.frombuffer(p.part).reshape(base.shape) for p in parts), np.zeros_like(base))
+            # In slices, as one large value is copied several times on its way.
+            for start in range(0, len(total), WORDS_IN_SLICE):
+                part = total[start : start + WORDS_IN_SLICE].tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([start]), pa.array([part], type=pa.binary())], names=["start", "part"])
+
+        total = np.zeros_like(base)
+        for start, part in items.select("text").mapInArrow(task, "start long, part binary").toLocalIterator():
+            total[start : start + WORDS_IN_SLICE] += np.frombuffer(part).reshape(-1, base.shape[1])
+        return total
 
     for _ in range(2):
         base = np.linalg.qr(multiplied(base))[0]

@@ -13,6 +13,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -27,10 +28,8 @@ LOOKALIKES = {
 SEPARATORS = set(".-_*~'`^/\\,:;# ")
 #: Costs of the channel in nats: a look-alike, a separator within a word, a letter repeated, a sign kept as it is, a word break.
 SWAP, SPLIT, REPEAT, KEEP, BREAK = 1.0, 0.5, 0.7, 6.0, 2.0
-#: Letters of a reading that stay open; what lies further back is settled, which keeps long runs linear.
+#: Letters after which the start that all open readings share is settled, which keeps long runs linear.
 OPEN_LETTERS = 200
-#: Readings kept at each place of the lattice.
-BEAM = 48
 #: Three or more single signs with gaps between them, as in "i d i o t"; possessive repeats cannot backtrack.
 SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!])(?:[ .*-]++(?:[^\W_]|[@$!])(?!\w)){2,}+")
 #: The last two signs of such a run, which are found faster and which most texts lack.
@@ -100,6 +99,7 @@ class Restorer:
         """The likeliest reading of lower-case ``signs``; with ``breaks``, several words can come out."""
         ahead: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
         settled: list[str] = []
+        look_at = OPEN_LETTERS
         runs = [(c, 1) for c in signs if c not in SEPARATORS] if breaks else [(c, len(list(g))) for c, g in groupby(signs)]
         for sign, n in runs:
             now, ahead = ahead, {}
@@ -111,13 +111,12 @@ class Restorer:
                         cost, x, y = cost + self.cost[x][y][z], y, z
                     if (x, y) not in ahead or cost < ahead[x, y][0]:
                         ahead[x, y] = (cost, word + letters)
-            if len(ahead) > BEAM:
-                ahead = dict(sorted(ahead.items(), key=lambda kv: kv[1])[:BEAM])
-            likeliest = min(ahead.values())[1]
-            if len(likeliest) > OPEN_LETTERS:
-                start = likeliest[: OPEN_LETTERS // 2]
+            longest = max(len(word) for _, word in ahead.values())
+            if longest > look_at:
+                start = commonprefix([word for _, word in ahead.values()])
                 settled.append(start)
-                ahead = {k: (cost, word[len(start) :]) for k, (cost, word) in ahead.items() if word.startswith(start)}
+                ahead = {k: (cost, word[len(start) :]) for k, (cost, word) in ahead.items()}
+                look_at = longest - len(start) + OPEN_LETTERS
         return "".join(settled) + min((cost + self.cost[a][b][0], word) for (a, b), (cost, word) in ahead.items())[1]
 
     def word(self, token: str) -> str:

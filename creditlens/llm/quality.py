@@ -50,7 +50,7 @@ def statistics(text: str | None) -> list[float]:
     pairs = len(set(zip(words, words[1:], words[2:])))
     return [
         float(np.log1p(len(words))), len(counts) / len(words), max(counts.values()) / len(words), sum(map(str.__eq__, words, words[1:])) / len(words),
-        sum(lengths) / len(words), float(min(max(lengths), 1000)), len(lines) / len(words), len(set(lines)) / len(lines),
+        sum(lengths) / len(words), float(np.log1p(max(lengths))), len(lines) / len(words), len(set(lines)) / len(lines),
         1 - pairs / max(1, len(words) - 2), *signs[[_UPPER, _DIGIT, _STOP, 6, _SPACE, _WIDE]].tolist(), float(words[-1][-1] in ".!?"),
     ]
 

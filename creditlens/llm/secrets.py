@@ -12,6 +12,7 @@ import math
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,22 +65,26 @@ def _random_looking(value: str) -> bool:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()) >= LEAST_ENTROPY
 
 
+def _apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The ``spans`` that overlap none of the ``others``."""
+    if not others:
+        return spans
+    # The others can overlap each other: for each start, the furthest end so far.
+    others = sorted(others, key=lambda s: s[1])
+    starts, furthest = [s[1] for s in others], list(accumulate((s[2] for s in others), max))
+    return [s for s in spans if not (i := bisect_left(starts, s[2])) or furthest[i - 1] <= s[1]]
+
+
 def weak_spans(text: str, certain: list[Span]) -> list[Span]:
     """Candidates that need company; those that lie in a certain span are part of it."""
     lower = text.lower()
     if not certain and not any(w in lower for w in _COMPANY_WORDS):
         return []  # a random string has no company here
-    found = [("secret", *m.span()) for m in RANDOM_STRING.finditer(text) if _random_looking(m[0])]
-    found += [("account", *m.span()) for m in ACCOUNT.finditer(text)]
-    found += [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
-    if not certain:
-        return found
-    # Certain spans of several kinds can overlap: for each start, the furthest end so far.
-    certain = sorted(certain, key=lambda s: s[1])
-    starts, furthest = [s[1] for s in certain], [certain[0][2]]
-    for s in certain[1:]:
-        furthest.append(max(furthest[-1], s[2]))
-    return [s for s in found if not (i := bisect_left(starts, s[2])) or furthest[i - 1] <= s[1]]
+    endpoints = [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
+    secrets = [("secret", *m.span()) for m in RANDOM_STRING.finditer(text) if _random_looking(m[0])]
+    accounts = [("account", *m.span()) for m in ACCOUNT.finditer(text)]
+    # The path of a link can look random, but belongs to the link.
+    return _apart(_apart(secrets, endpoints) + accounts + endpoints, certain)
 
 
 def linked(text: str, certain: list[Span], weak: list[Span], reach: int = REACH) -> list[Span]:
@@ -91,16 +96,17 @@ def linked(text: str, certain: list[Span], weak: list[Span], reach: int = REACH)
     starts = {k: sorted(x[0] for x in v) for k, v in parts.items()}
     ends = {k: sorted(x[1] for x in v) for k, v in parts.items()}
 
-    def meets(kind: str, low: int, high: int) -> bool:
-        """True if a part of ``kind`` reaches into ``low`` to ``high``: fewer end before it than start by its end."""
-        return bisect_right(starts[kind], high) > bisect_left(ends[kind], low)
+    def meets(kind: str, low: int, start: int, end: int, high: int) -> bool:
+        """True if a part of ``kind`` ends from ``low`` to ``start``, or starts from ``end`` to ``high``; none completes itself."""
+        before, after = ends[kind], starts[kind]
+        return bisect_right(before, start) > bisect_left(before, low) or bisect_right(after, high) > bisect_left(after, end)
 
     out = []
     for kind, start, end in weak:
         i = bisect_right(breaks, (start, end))
         low = max(start - reach, breaks[i - 1][1] if i else 0)
         high = min(end + reach, breaks[i][0] if i < len(breaks) else len(text))
-        if any(meets(other, low, high) for other in COMPLEMENTS[kind]):
+        if any(meets(other, low, start, end, high) for other in COMPLEMENTS[kind]):
             out.append((kind, start, end))
     return out
 

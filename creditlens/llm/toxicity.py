@@ -26,8 +26,6 @@ from creditlens.session import stage
 
 #: Labelled documents that the terms are learned from, about; more are sampled evenly by id.
 TRAINING_DOCS = 20_000
-#: Terms that the model keeps at most, the strongest first.
-MODEL_TERMS = 20_000
 #: Nats by which a term's share of toxic documents must beat chance, beside the log of the terms tried.
 MARGIN = 4.0
 #: Times that a term must be commoner in toxic documents than in clean ones.
@@ -144,11 +142,9 @@ def learn(docs: DataFrame, labels: DataFrame, triples: np.ndarray, label: str =
     strong = (
         counts.where("term <> '' and toxic > 2")
         .where((hit > prior) & (surprise > math.log(max(tried, 1)) + MARGIN))
-        .select("term", weight.alias("weight"), surprise.alias("surprise"))
+        .select("term", weight.alias("weight"))
         .where(F.col("weight") > math.log(LEAST_LIFT))
-        .orderBy(F.desc("surprise"), "term")
-        .limit(MODEL_TERMS)
-        .collect()
+        .collect()  # the labelled sample bounds their number
     )
     return ToxicityModel({r.term: r.weight for r in strong}, math.log(total.toxic / total.clean), triples)
 
