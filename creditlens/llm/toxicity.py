@@ -1,8 +1,8 @@
 """Toxicity scores of documents whose wording may be disguised.
 
 Disguised words are restored first (see ``deobfuscate``).  The restored words are then scored by
-the terms that labelled toxic documents hold far more often than clean ones: whole words and word
-beginnings, which also catch inflected forms.
+the terms that labelled toxic documents hold far more often than clean ones: whole words, word
+beginnings, which also catch inflected forms, and beginnings that several words of a text share.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from zlib import crc32
 
 import numpy as np
@@ -31,6 +32,8 @@ MARGIN = 4.0
 #: Times that a term must be commoner in toxic documents than in clean ones.
 LEAST_LIFT = 20
 BEGINNINGS = (4, 5, 6)
+#: Different words of one text that share a beginning; a stem used again and again says more than one met by chance.
+SHARED = (2, 3)
 THRESHOLD = 0.7
 #: Tokens whose reading a worker remembers.
 REMEMBERED = 200_000
@@ -42,6 +45,12 @@ def terms_of(word: str) -> list[str]:
     return [word] * (len(word) > 2) + [f"{word[:n]}-" for n in BEGINNINGS if len(word) >= n]
 
 
+def shared_beginnings(words: set[str]) -> set[str]:
+    """Beginnings that several of a text's restored words share, marked by a hyphen and by how many at least."""
+    counts = Counter(w[:n] for w in words for n in BEGINNINGS if len(w) >= n)
+    return {f"{beginning}-{k}" for beginning, n in counts.items() if n >= SHARED[0] for k in SHARED if n >= k}
+
+
 @dataclass
 class ToxicityModel:
     """Weights of terms in nats, the log odds of a document without any, and the letter triples."""
@@ -57,6 +66,9 @@ class _Readings(dict):
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.weights, self.prior, self.restorer = model.weights, model.prior, Restorer(model.triples)
+        self.stems = {t.split("-")[0] for t in self.weights if "-" in t and not t.endswith("-")}
+        #: Words with such a stem, by token.
+        self.stemmed: dict[str, str] = {}
 
     def strongest(self, word: str) -> str | None:
         return max((t for t in terms_of(word) if t in self.weights), key=self.weights.__getitem__, default=None)
@@ -64,12 +76,24 @@ class _Readings(dict):
     def __missing__(self, token: str) -> str | None:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[token] = term = self.strongest(self.restorer.word(token))
+            self.stemmed.clear()
+        word = self.restorer.word(token)
+        if any(word[:n] in self.stems for n in BEGINNINGS):
+            self.stemmed[token] = word
+        self[token] = term = self.strongest(word)
         return term
 
+    def repeated(self, tokens: set[str]) -> Iterator[str]:
+        """For each stem that several words share, the strongest term that says so."""
+        terms = shared_beginnings({self.stemmed[t] for t in tokens & self.stemmed.keys()}) & self.weights.keys()
+        for _, alike in groupby(sorted(terms), key=lambda t: t[: BEGINNINGS[0]]):
+            yield max(alike, key=self.weights.__getitem__)
+
     def score(self, text: str | None) -> float:
         text = (text or "").lower()
-        found = set(map(self.__getitem__, set(text.split())))
+        tokens = set(text.split())
+        found = set(map(self.__getitem__, tokens))
+        found.update(self.repeated(tokens))
         found.update(map(self.strongest, self.restorer.spaced(text)))
         found.discard(None)
         evidence = self.prior + sum(self.weights[t] for t in found)
@@ -93,7 +117,7 @@ def _without_leading_word(counts: DataFrame) -> DataFrame:
     A beginning has to be proven by other words, else ``lose-`` would be toxic for ``loser``'s sake.
     """
     begins = F.array(*[F.when(F.length("term") >= n, F.concat(F.substring("term", 1, n), F.lit("-"))) for n in BEGINNINGS])
-    words = counts.where("term not like '%-'").select(F.explode(F.array_compact(begins)).alias("term"), F.struct("toxic", "clean").alias("word"))
+    words = counts.where("term not like '%-%'").select(F.explode(F.array_compact(begins)).alias("term"), F.struct("toxic", "clean").alias("word"))
     leading = words.groupBy("term").agg(F.max("word").alias("word"))
     less = [(F.col(c) - F.coalesce(F.col(f"word.{c}"), F.lit(0))).alias(c) for c in ("clean", "toxic")]
     return counts.join(leading, "term", "left").select("term", *less)
@@ -124,7 +148,10 @@ def learn(docs: DataFrame, labels: DataFrame, triples: np.ndarray, label: str =
                     if token not in words:
                         words[token] = restorer.word(token)
                     found.add(words[token])
-                held[toxic].update({t for word in found for t in terms_of(word)} | {""})
+                shared = shared_beginnings(found)
+                # Words of a stem that the text repeats say nothing about texts that hold one of them.
+                single = (w for w in found if f"{w[: BEGINNINGS[0]]}-{SHARED[-1]}" not in shared)
+                held[toxic].update({t for word in single for t in terms_of(word)} | shared | {""})
         terms = list(held[0].keys() | held[1].keys())
         yield pa.RecordBatch.from_pydict({"term": terms, "clean": [held[0][t] for t in terms], "toxic": [held[1][t] for t in terms]}, _COUNTS)
 
@@ -134,14 +161,17 @@ def learn(docs: DataFrame, labels: DataFrame, triples: np.ndarray, label: str =
     if total is None or not total.clean or not total.toxic:
         return plain
     prior = total.toxic / (total.toxic + total.clean)
-    tried = counts.where("clean + toxic > 2").count()
+    # Words, beginnings and shared beginnings are tried apart: there are far fewer of the last, so less chance to mislead.
+    kind = F.regexp_extract("term", "-.*$", 0)
+    tried = dict(counts.where("clean + toxic > 2").groupBy(kind).count().collect())
+    chances = F.create_map(*[F.lit(x) for kind, n in ({"": 1} | tried).items() for x in (kind, math.log(n))])
     n, hit = F.col("clean") + F.col("toxic"), F.col("toxic") / (F.col("clean") + F.col("toxic"))
     # Chernoff bound: nats against seeing this share of toxic documents by chance
     surprise = n * (hit * F.log(hit / prior) + F.when(hit < 1, (1 - hit) * F.log((1 - hit) / (1 - prior))).otherwise(0.0))
     weight = F.log((F.col("toxic") + 0.5) / (total.toxic + 1)) - F.log((F.col("clean") + 0.5) / (total.clean + 1))
     strong = (
         counts.where("term <> '' and toxic > 2")
-        .where((hit > prior) & (surprise > math.log(max(tried, 1)) + MARGIN))
+        .where((hit > prior) & (surprise > chances[kind] + MARGIN))
         .select("term", weight.alias("weight"))
         .where(F.col("weight") > math.log(LEAST_LIFT))
         .collect()  # the labelled sample bounds their number
