@@ -55,13 +55,19 @@ def loss_runs(panel: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
+def qualifying_events(events: DataFrame) -> DataFrame:
+    """(ticker, event_date) of the material events that count as distress."""
+    known = events.where(F.lower(F.trim("event_type")).isin(DISTRESS_EVENT_TYPES))
+    return known.select(clean_ticker("ticker").alias("ticker"), "event_date")
+
+
 def event_target(panel: DataFrame, events: DataFrame, runs: DataFrame) -> DataFrame:
     """Per panel row: has_event (a qualifying material event inside the calendar quarter),
     negative_equity, loss_run (the year lies within a loss run) and the OR of the three."""
     quarter_events = (
-        events.where(F.lower(F.trim("event_type")).isin(DISTRESS_EVENT_TYPES))
+        qualifying_events(events)
         .select(
-            clean_ticker("ticker").alias("ticker"),
+            "ticker",
             F.concat(F.year("event_date").cast("string"), F.lit("Q"), F.quarter("event_date").cast("string")).alias("period"),
         )
         .distinct()

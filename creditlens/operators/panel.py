@@ -28,10 +28,10 @@ RATIOS: list[str] = [
 ]
 
 
-def canonical_lines(lines: DataFrame) -> DataFrame:
+def canonical_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Lines with usable keys: ticker trimmed and upper-cased, account mapped, NaN as NULL.
 
-    Keeps ``line_id`` and the canonical ``account``; drops lines whose ticker, period or
+    Keeps ``line_id``, the canonical ``account`` and the columns named in ``keep``; drops lines whose ticker, period or
     account is NULL and lines whose account is not a panel account.
     """
     return (
@@ -41,6 +41,7 @@ def canonical_lines(lines: DataFrame) -> DataFrame:
             F.col("period"),
             canonical_account("account").alias("account"),
             nan_to_null("value").alias("value"),
+            *(keep or []),
         )
         .where(F.col("ticker").isNotNull() & F.col("period").isNotNull() & F.col("account").isNotNull())
     )

@@ -49,17 +49,23 @@ def _rows_per_period(df: DataFrame) -> dict[str, int]:
     return {r["period"]: r["count"] for r in df.groupBy("period").count().collect()}
 
 
-def chronological_split(df: DataFrame, test_size: float = 0.2) -> DataFrame:
-    """``split`` = 'test' for the last floor(n * test_size) rows in (period, ticker) order,
-    'train' otherwise; ``straddles`` flags a period holding both train and test rows."""
+def test_rows(df: DataFrame, test_size: float = 0.2) -> tuple[F.Column, bool]:
+    """A condition that holds for the last floor(n * test_size) rows in (period, ticker) order, and whether
+    their first period also holds earlier rows."""
     counts = _rows_per_period(df)
     n = sum(counts.values())
     cut = n - int(math.floor(n * test_size))
     if cut in (0, n):
-        return df.withColumns({"split": F.lit("train" if cut else "test"), "straddles": F.lit(False)})
+        return F.lit(not cut), False
     first = rows_at(df, [cut], counts)[0]
-    straddles = cut > sum(c for p, c in counts.items() if p < first[0])
-    return df.withColumns({"split": F.when(_from(first), F.lit("test")).otherwise(F.lit("train")), "straddles": F.lit(straddles)})
+    return _from(first), cut > sum(c for p, c in counts.items() if p < first[0])
+
+
+def chronological_split(df: DataFrame, test_size: float = 0.2) -> DataFrame:
+    """``split`` = 'test' for the last floor(n * test_size) rows in (period, ticker) order,
+    'train' otherwise; ``straddles`` flags a period holding both train and test rows."""
+    late, straddles = test_rows(df, test_size)
+    return df.withColumns({"split": F.when(late, F.lit("test")).otherwise(F.lit("train")), "straddles": F.lit(straddles)})
 
 
 def time_folds(train: DataFrame, k: int = 5) -> DataFrame:

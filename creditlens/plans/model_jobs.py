@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from creditlens.operators import metrics, models, prep, resample
+from creditlens.functions.arithmetic import nan_to_null
+from creditlens.functions.periods import quarter_number
+from creditlens.operators import explain, metrics, models, onset, prep, resample
 from creditlens.operators.panel import KEY, RATIOS
-from creditlens.plans import prep_jobs
+from creditlens.plans import panel_jobs, prep_jobs
 from creditlens.session import run_dir, stage
 from creditlens.sources.statements import write_table
 
@@ -171,3 +174,80 @@ def evaluation_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None
         write_table(df, f"{out}/{name}")
         counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(counts, "table string, rows bigint")
+
+
+def prediction_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each ratio raised or lowered the forest's distress probability of every test row."""
+    train, test, _, _ = prep_jobs.prepare(spark, tables_dir)
+    return explain.explained_predictions(models.fit("forest", train, RATIOS), test, RATIOS, KEY)
+
+
+REQUIRED = (*KEY, "target")
+#: Columns that scoring adds; they are no features of a table that was scored before.
+SCORING_COLUMNS = {"features", "rawPrediction", "probability", "prediction", "distress_probability"}
+
+
+def fit_and_save(spark: SparkSession, train: DataFrame, features: list[str], path: str) -> tuple[prep.PreprocessorModel, list[str]]:
+    """Fit the default preprocessor and forest on raw ``train`` rows and save both with the feature names.
+
+    Features without any value are left out.  Returns the preprocessor and the features used.
+    """
+    counts = train.agg(*[F.count(f"`{f}`") for f in features]).first()
+    used = [f for f, n in zip(features, counts) if n]
+    preprocessor = prep.Preprocessor(used).fit(train)
+    ready = stage(preprocessor.transform(train).select("target", *used), "processed_train")
+    model = models.fit("forest", ready, used)
+    models.save_bundle(spark, path, model, preprocessor, "forest", models.FOREST_DEFAULTS, used)
+    return preprocessor, used
+
+
+def train_from_table(spark: SparkSession, table: str, test_size: float = 0.2, bundle: str | None = None) -> DataFrame:
+    """Train the distress forest from a stored table and score its last rows in time.
+
+    The Parquet table needs ``ticker``, ``period`` and ``target``; all other numeric columns are features,
+    whatever they are called.  Test rows shape neither the preprocessor nor the model, which are saved together
+    as ``bundle``.  Rows without a target are scored but not learned from.
+    """
+    stored = spark.read.parquet(table)
+    missing = [c for c in REQUIRED if c not in stored.columns]
+    if missing:
+        raise ValueError(f"{table} lacks the required columns {', '.join(missing)}")
+    features = [f.name for f in stored.schema if isinstance(f.dataType, NumericType) and f.name not in {*REQUIRED, *SCORING_COLUMNS}]
+    rows = stored.select(*REQUIRED, *[nan_to_null(F.col(f"`{f}`").cast("double")).alias(f) for f in features])
+    late, _ = prep.test_rows(rows, test_size)
+    bundle = bundle or run_dir(spark, "stored_features_model")
+    fit_and_save(spark, rows.where(~late & F.col("target").isNotNull()), features, bundle)
+    return score_batch(spark, bundle, rows.where(late)).select(*REQUIRED, "distress_probability")
+
+
+def stored_features_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the labelled feature table with all ratio, temporal and sector-relative features, and train from it."""
+    target = panel_jobs.event_based_target(spark, tables_dir).select(*REQUIRED)
+    table = run_dir(spark, "labelled_features")
+    write_table(panel_jobs.feature_panel(spark, tables_dir).join(target, KEY), table)
+    return train_from_table(spark, table)
+
+
+def early_warning_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the companies that are still healthy by their chance of distress within the next four quarters.
+
+    The model learns from quarters whose whole horizon has passed, else the onsets that are known
+    early would make distress look commoner than it is.  Scored is each company's latest quarter, if its outcome is open.
+    """
+    target = stage(panel_jobs.event_based_target(spark, tables_dir).select(*REQUIRED), "labelled")
+    healthy = onset.distress_onset(target, panel_jobs.read_table(spark, tables_dir, "credit_events"))
+    quarter = quarter_number()
+    latest = target.agg(F.max(quarter)).first()[0]
+    last = target.where(quarter.isNotNull()).groupBy("ticker").agg(F.max("period").alias("last"))
+    rows = healthy.join(last, "ticker").join(panel_jobs.financial_ratios(spark, tables_dir), KEY)
+    rows = stage(rows.withColumn("quarter", quarter), "onset_rows")
+    train = rows.where(F.col("quarter") + onset.HORIZON <= latest).select(*KEY, F.col("onset").alias("target"), *RATIOS)
+    bundle = run_dir(spark, "early_warning_model")
+    fit_and_save(spark, train, RATIOS, bundle)
+    open_rows = rows.where("onset is null and period = last").select(*KEY, *RATIOS)
+    scored = score_batch(spark, bundle, open_rows).select(*KEY, "distress_probability")
+    # One row a company, so a single ordered pass can number them.
+    rank = F.row_number().over(Window.orderBy(F.desc("distress_probability"), "ticker"))
+    out = run_dir(spark, "early_warning_scores")
+    write_table(scored.withColumn("rank", rank), out)
+    return spark.read.parquet(out)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.accounts import PANEL_ACCOUNTS, clean_ticker
-from creditlens.operators import coverage, describe, labels, panel, temporal
+from creditlens.operators import coverage, describe, dollars, labels, onset, panel, restatements, temporal
 from creditlens.operators.panel import KEY, RATIOS
-from creditlens.session import run_dir
+from creditlens.session import run_dir, stage
+from creditlens.sources import macro
 from creditlens.sources.statements import LINE_COLUMNS, split_lines, write_table
 from creditlens.sources.tables import read_table
 
@@ -174,3 +175,20 @@ def resume_pending_pairs(
     return coverage.pending_pairs(grid, read_table(spark, tables_dir, "fetch_log"))
 
 
+
+
+def distress_onset_target(spark: SparkSession, tables_dir: str, horizon: int = onset.HORIZON) -> DataFrame:
+    """For each healthy company-quarter, whether distress follows within the next quarters, or is still open."""
+    target = stage(event_based_target(spark, tables_dir), "labelled")  # read for the rows and for the latest quarter
+    return onset.distress_onset(target, read_table(spark, tables_dir, "credit_events"), horizon)
+
+
+def usd_company_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main balance and income values of every company-quarter in dollars at the official rate."""
+    days = macro.latest_per_day(read_table(spark, tables_dir, "macro_series"), ["usd_oficial"])
+    return dollars.in_dollars(company_period_panel(spark, tables_dir), days)
+
+
+def statement_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement values that were restated after they were first reported."""
+    return restatements.restated_values(lines(spark, tables_dir))
