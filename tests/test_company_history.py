@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import cache
 
-import pandas as pd
 import pytest
 
 from creditlens.functions.accounts import DISTRESS_EVENT_TYPES, PANEL_ACCOUNTS, alias_to_canonical
@@ -74,7 +74,15 @@ def test_dollar_panel_equals_a_plain_loop(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     obs = read_table(spark, tables, "macro_series").where("series = 'usd_oficial'").orderBy("published_at", "obs_id").collect()
     days = {o.fecha: o.valor for o in obs if o.fecha is not None}
-    days = {pd.Timestamp(d): v for d, v in days.items() if v is not None and v > 0}
+    days = {d.isoformat(): v for d, v in days.items() if v is not None and v > 0}
+
+    @cache
+    def rates(q):
+        first, after = (f"{x // 4}-{x % 4 * 3 + 1:02}-01" for x in (q, q + 1))
+        past = [d for d in days if d < after]
+        within = [days[d] for d in past if d >= first]
+        return days[max(past)] if past else None, sum(within) / len(within) if within else None
+
     panel = {(r.ticker, r.period): r for r in panel_jobs.company_period_panel(spark, tables).collect()}
     over = lambda a, b: None if a is None or not b else a / b
     want = {}
@@ -83,10 +91,7 @@ def test_dollar_panel_equals_a_plain_loop(spark, data_root, folder):
         if q is None:
             want[key] = (None,) * 7
             continue
-        first = pd.Timestamp(q // 4, q % 4 * 3 + 1, 1)
-        past = [d for d in days if d < first + pd.DateOffset(months=3)]
-        within = [days[d] for d in past if d >= first]
-        end, mean = days[max(past)] if past else None, sum(within) / len(within) if within else None
+        end, mean = rates(q)
         want[key] = (end, mean, *(over(r[c], end) for c in dollars.STOCKS), *(over(r[c], mean) for c in dollars.FLOWS))
     for (ticker, period), values in want.items():
         before = want.get((ticker, f"{int(period[:4]) - 1}{period[4:]}")) if _quarter(period) else None
