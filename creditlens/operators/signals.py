@@ -60,11 +60,15 @@ def situation_transitions(debt_rows: DataFrame) -> DataFrame:
     return counted.withColumn("share", F.col("transitions") / leaving)
 
 
+def current_debts(parsed: DataFrame, debt_rows: DataFrame) -> DataFrame:
+    """Debts with a debtor and a lender, from each debtor's latest readable reply."""
+    latest = parsed.where("readable").groupBy("cuit").agg(F.max_by("reply_id", F.struct("requested_at", "reply_id")).alias("reply_id"))
+    return debt_rows.dropna(subset=["cuit", "entidad"]).join(latest.select("reply_id"), "reply_id")
+
+
 def lender_exposure(parsed: DataFrame, debt_rows: DataFrame, entities: DataFrame, distressed_from: int = 4) -> DataFrame:
     """Each lender's current debts: in total, in distress, and sound here while the debtor is in distress elsewhere."""
-    latest = parsed.where("readable").groupBy("cuit").agg(F.max_by("reply_id", F.struct("requested_at", "reply_id")).alias("reply_id"))
-    debts = debt_rows.dropna(subset=["cuit", "entidad"]).join(latest.select("reply_id"), "reply_id")
-    debts = debts.select("cuit", "entidad", F.coalesce("deuda", F.lit(0.0)).alias("debt"), rule(F.col("situacion") >= distressed_from).alias("distressed"))
+    debts = current_debts(parsed, debt_rows).select("cuit", "entidad", F.coalesce("deuda", F.lit(0.0)).alias("debt"), rule(F.col("situacion") >= distressed_from).alias("distressed"))
     # A debtor is in distress elsewhere if the first or last of its distressed lenders is another one.
     troubled, debtor = F.when(F.col("distressed"), F.col("entidad")), Window.partitionBy("cuit")
     elsewhere = rule((F.min(troubled).over(debtor) != F.col("entidad")) | (F.max(troubled).over(debtor) != F.col("entidad")))

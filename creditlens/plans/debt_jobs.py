@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlens.operators import signals, stored
+from creditlens.operators import contagion, signals, stored
 from creditlens.session import run_dir
 from creditlens.sources import cheques, macro, registry
 from creditlens.sources.statements import write_table
@@ -74,6 +74,14 @@ def lender_credit_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals.lender_exposure(parsed, registry.debts(parsed), read_table(spark, tables_dir, "bank_entities"))
 
 
+def lender_contagion_stress(
+    spark: SparkSession, tables_dir: str, loss_limit: float = 0.3, dependence: float = 0.5
+) -> DataFrame:
+    """Which lenders fail, and in which round, when distressed debtors and failed lenders pull each other down."""
+    parsed = _parsed_replies(spark, tables_dir)
+    return contagion.lender_contagion(signals.current_debts(parsed, registry.debts(parsed)), loss_limit, dependence)
+
+
 def cheque_report_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per cheque report with detail count and sorted distinct causes."""
     return cheques.parse_reports(read_table(spark, tables_dir, "cheque_reports"))

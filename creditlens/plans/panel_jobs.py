@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.accounts import PANEL_ACCOUNTS, clean_ticker
-from creditlens.operators import coverage, describe, dollars, labels, onset, panel, restatements, temporal
+from creditlens.functions.periods import quarter_number
+from creditlens.operators import coverage, describe, dollars, episodes, labels, market, onset, panel, point_in_time, restatements, temporal
 from creditlens.operators.panel import KEY, RATIOS
 from creditlens.session import run_dir, stage
 from creditlens.sources import macro
@@ -192,3 +193,23 @@ def usd_company_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def statement_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statement values that were restated after they were first reported."""
     return restatements.restated_values(lines(spark, tables_dir))
+
+
+def distress_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's spells of distress, with causes, length, recovery and whether it is a relapse."""
+    return episodes.distress_episodes(event_based_target(spark, tables_dir))
+
+
+def market_panel_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market return, volatility, drawdown and trading volume of every company-quarter."""
+    p = panel.pivot_panel(lines(spark, tables_dir))
+    return market.with_market_features(p, read_table(spark, tables_dir, "price_bars"))
+
+
+def distress_factor_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-quarter returns of healthy and of distressed companies, judged by what was known in each quarter."""
+    versions = point_in_time.panel_versions(lines(spark, tables_dir)).withColumn("quarter", quarter_number())
+    ratios = panel.compute_ratios(versions.where("quarter is not null"), keep=["quarter", "known", "total_equity"])
+    judged = labels.label_by_rules(ratios, labels.combined_rules(), ["ticker", "quarter", "known"])
+    returns = market.next_quarter_returns(read_table(spark, tables_dir, "price_bars"))
+    return market.returns_by_label(returns, judged)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.operators import prep, resample
+from creditlens.operators import drift, prep, resample
 from creditlens.operators.panel import KEY, RATIOS
 from creditlens.plans import panel_jobs
 from creditlens.session import run_dir, stage
@@ -181,3 +181,9 @@ def smote_tomek_resampling(spark: SparkSession, tables_dir: str, k: int = 5, see
     """SMOTE, then removal of both rows of every opposite-class mutual nearest pair."""
     oversampled = resample.smote(_prepared_train(spark, tables_dir), RATIOS, k=k, seed=seed)
     return resample.tomek_links(oversampled, RATIOS).select(*KEY, "target", "synthetic", *RATIOS)
+
+
+def ratio_panel_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each ratio's distribution in every quarter lies from the training rows, to tell when a model goes stale."""
+    rows = split_rows(spark, tables_dir, raw=True)
+    return drift.stability_index(rows, rows.where("split = 'train'"), RATIOS)
