@@ -18,9 +18,12 @@ import hashlib
 import os
 import re
 import struct
+import sys
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -80,39 +83,45 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(special) or "(?!)").search
         self._known: dict[str, bytes] = {"": b""}
         self._held = 0
 
     def _parts(self, word: str) -> tuple[str, str]:
         """A word and the punctuation that ends it, if the tokenizer splits them; most words occur with and without."""
         stem = word.rstrip(_PUNCTUATION)
-        split = stem[-1:].isalnum() and not any(s in word for s in self._special)
-        return (stem, word[len(stem) :]) if split else (word, "")
-
-    def _learn(self, words: list[str]) -> None:
-        if self._held > REMEMBERED_CHARS:
-            self._known = {"": b""}
-            self._held = 0
-        fresh = {w: self._parts(w) for w in words if w not in self._known}
-        parts = list({p for pair in fresh.values() for p in pair if p not in self._known})
+        if len(stem) == len(word) or not stem[-1:].isalnum() or self._special(word):
+            return word, ""
+        return stem, word[len(stem) :]
+
+    def _learn(self, words: set[str]) -> None:
+        known = self._known
+        split = {w: self._parts(w) for w in words}
+        parts = list(set(chain.from_iterable(split.values())).difference(known))
+        code = "H" if self.width == 2 else "I"
         for part, found in zip(parts, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self._known[part] = np.array(found.ids, dtype=f"<u{self.width}").tobytes()
-        for word, (stem, end) in fresh.items():
-            self._known[word] = self._known[stem] + self._known[end]
-        self._held += sum(map(len, fresh))
+            ids = array(code, found.ids)
+            if sys.byteorder == "big":
+                ids.byteswap()
+            known[part] = ids.tobytes()
+        for word, (stem, end) in split.items():
+            if end:
+                known[word] = known[stem] + known[end]
+        self._held += sum(map(len, words))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian integers of ``width`` bytes; none for null and empty texts."""
-        parts = []
+        pieces = []
         for piece in text_pieces(text or ""):
+            if self._held > REMEMBERED_CHARS:
+                self._known = {"": b""}
+                self._held = 0
             words = _WORD.findall(piece)
-            try:
-                parts.append(b"".join(map(self._known.__getitem__, words)))
-            except KeyError:
-                self._learn(words)
-                parts.append(b"".join(map(self._known.__getitem__, words)))
-        return b"".join(parts)
+            if fresh := set(words).difference(self._known):
+                self._learn(fresh)
+            pieces.append(b"".join(map(self._known.__getitem__, words)))
+        return b"".join(pieces)
 
 
 @lru_cache(maxsize=2)
