@@ -22,6 +22,8 @@ CAPACITIES = (512, 1024, 2048, 4096, 8192)
 ATTENTION, OVERHEAD = 1 / 65536, 64
 #: Documents dealt to a task, about; enough to fill each other's gaps.
 DOCUMENTS_TOGETHER = 10_000
+#: Tasks at most; beyond that each packs several blocks, one after the other.
+MOST_TASKS = 5_000
 #: Pieces packed together at most, which bounds a task's memory where documents are very long.
 BLOCK = 200_000
 
@@ -94,7 +96,7 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", length: str = "n_tokens", capa
             yield close()
 
     lengths = F.greatest(F.coalesce(F.col(length).cast("long"), F.lit(0)), F.lit(0))
-    blocks = max(1, -(-docs.count() // DOCUMENTS_TOGETHER))
-    dealt = docs.select(F.col(doc_id).alias("doc_id"), lengths.alias("length")).repartition(blocks)
+    tasks = min(MOST_TASKS, max(1, -(-docs.count() // DOCUMENTS_TOGETHER)))
+    dealt = docs.select(F.col(doc_id).alias("doc_id"), lengths.alias("length")).repartition(tasks)
     # Sorted, as rows arrive in any order and ties go to the earlier one.
     return dealt.sortWithinPartitions("doc_id", "length").mapInArrow(packed, schema)
