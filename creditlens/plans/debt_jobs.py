@@ -8,7 +8,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlens.operators import contagion, signals, stored
+from creditlens.operators import combined, contagion, signals, stored
+from creditlens.operators.panel import KEY, RATIOS
+from creditlens.plans import panel_jobs
 from creditlens.session import run_dir
 from creditlens.sources import cheques, macro, registry
 from creditlens.sources.statements import write_table
@@ -188,6 +190,25 @@ def debt_training_table(
     return written
 
 
+def combined_training_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Statement ratios, registry debts, cheques and macro values of every labelled company-quarter, as known at its end.
+
+    Written as Parquet, from which ``model_jobs.stored_features_training`` can train.
+    """
+    labelled = panel_jobs.event_based_target(spark, tables_dir).select(*KEY, "target")
+    rows = labelled.join(panel_jobs.financial_ratios(spark, tables_dir), KEY)
+    table = combined.as_known_then(
+        rows,
+        read_table(spark, tables_dir, "companies"),
+        _parsed_replies(spark, tables_dir),
+        cheque_report_parse(spark, tables_dir),
+        read_table(spark, tables_dir, "macro_series"),
+    )
+    out = out_dir or run_dir(spark, "combined_training_table")
+    write_table(table.select(*KEY, "target", *RATIOS, *combined.DEBTS, *combined.CHEQUES, *combined.MACRO), out)
+    return spark.read.parquet(out)
+
+
 def fx_rate_series(
     spark: SparkSession,
     tables_dir: str,
