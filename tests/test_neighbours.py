@@ -164,3 +164,27 @@ def test_tomek_removes_exactly_links(spark):
     t = allp["target"].to_numpy()
     linked = {i for i in range(len(x)) if nn[nn[i]] == i and t[i] != t[nn[i]]}
     assert len(kept) == len(allp) - len(linked)
+
+
+def test_search_reads_tiles_instead_of_copying_rows_to_each(spark):
+    rows = [(f"r{i:04d}", None if i % 3 else i % 17 * 1.0, i % 29 * 1.0, None if i % 5 else i % 7 * 1.0) for i in range(600)]
+    df = spark.createDataFrame(rows, "tie string, a double, b double, c double")
+    found = knn_candidates(df, df, COLS, 4, nan_aware=True, impute=True, tile_rows=40)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "CoGroups" not in plan
+    # Most rows have many equally near neighbours here, in different tiles.
+    got = {}
+    for r in found.orderBy("qid", "feature", "rank").collect():
+        got.setdefault((r.qid, r.feature), []).append((r.tie, r.value))
+    x = np.array([r[1:] for r in rows], dtype=float)
+    for i, q in enumerate(x):
+        dist = [nan_dist(q, d) if j != i else math.inf for j, d in enumerate(x)]
+        for f, name in enumerate(COLS):
+            near = sorted((d, j) for j, d in enumerate(dist) if math.isfinite(d) and not np.isnan(x[j, f]))[:4] if np.isnan(q[f]) else []
+            assert got.get((rows[i][0], name), []) == [(rows[j][0], x[j, f]) for _, j in near]
+
+
+def test_neighbours_come_from_the_own_block(spark):
+    df = spark.createDataFrame([(f"r{i:02d}", "ab"[i % 2], float(i)) for i in range(20)], "tie string, sector string, a double")
+    found = knn_candidates(df, df, ["a"], 2, block_cols=["sector"]).collect()
+    assert len(found) == 40 and all(abs(int(r.qid[1:]) - int(r.tie[1:])) in (2, 4) for r in found)
