@@ -1,7 +1,7 @@
 """Sanitises personal data, and the words that would still give it away.
 
-Addresses and numbers are found by their form.  Taking them out is not enough where a nearby word
-occurs in the corpus almost only together with one of them: whoever reads the word knows the
+Addresses and numbers are found by their form.  Taking them out is not enough where another word of the
+text occurs in the corpus almost only together with one of them: whoever reads the word knows the
 value.  How much a word tells is its pointwise mutual information with the value, as a share of the
 value's own information, counted over all documents.  Words above a threshold are generalised,
 and those that tell nearly everything are removed.  All work is done by native expressions.
@@ -9,7 +9,7 @@ and those that tell nearly everything are removed.  All work is done by native e
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm.frames import broadcast_if_small
@@ -25,8 +25,6 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 WORD = r"[\p{L}\p{N}]{3,}+"
 KINDS = ("email", "ip", "card", "phone")
 
-#: Signs on either side of a value whose words are examined.
-CONTEXT = 80
 #: Different texts in which a word must accompany a value before it counts as telling.
 LEAST_TEXTS = 3
 #: Shares of a value's information that a word may tell before it is generalised, and removed.
@@ -70,51 +68,60 @@ _VALID = {
 
 
 def personal_values(text: Column) -> Column:
-    """Personal values of a text as ``(kind, start, end, value, near, near_start)``, by kind, then start."""
+    """Personal values of a text as ``(kind, start, end, value)``, by kind, then start."""
     text = F.coalesce(text, F.lit(""))
 
     def described(kind: str) -> Column:
         valid = F.filter(_matches(text, {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}[kind]), lambda s: _VALID[kind](s["value"]))
 
-        def one(s: Column) -> Column:
-            start = F.greatest(s["start"] - CONTEXT, F.lit(0))
-            near = F.substring(text, start + 1, s["end"] + CONTEXT - start)
-            return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), near.alias("near"), start.alias("near_start"))
-
-        return F.transform(valid, one)
+        return F.transform(valid, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
 
     return F.concat(*map(described, KINDS))
 
 
+def _text_key(text: str) -> Column:
+    return F.md5(F.coalesce(F.col(text), F.lit(""))).alias("text_key")
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    """``(text_key, word, start, end)`` of every word of ``texts``, which have ``text_key`` and ``body``."""
+    found, gaps = F.regexp_extract_all("body", F.lit(WORD), F.lit(0)), F.split("body", WORD, -1)
+    pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("word"))
+    words = texts.select("text_key", F.posexplode(pairs).alias("at", "w")).select("text_key", "at", F.length("w.gap").alias("gap"), "w.word")
+    # Lengths are summed by a window, as an array that grows word by word takes too long in long texts.
+    end = F.sum(F.col("gap") + F.length("word")).over(Window.partitionBy("text_key").orderBy("at")).cast("int")
+    return words.select("text_key", F.lower("word").alias("word"), (end - F.length("word")).alias("start"), end.alias("end"))
+
+
 def telling_words(found: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(text_key, start, end, kind)`` of each word that gives away a value near it.
+    """``(text_key, start, end, kind)`` of each word that gives away a value of its text, wherever in the text it stands.
 
     ``found`` has one row a document with ``text_key`` and ``personal``.
     """
     # Equal texts are examined once, and count as often as they occur.
     texts = found.where(F.size("personal") > 0).groupBy("text_key").agg(F.first("personal").alias("personal"), F.count("*").alias("copies"))
-    values = texts.select("text_key", "copies", F.explode("personal").alias("p")).select("text_key", "copies", "p.*")
-    words = values.withColumn("w", F.explode(_matches(F.col("near"), WORD)))
-    start, end = F.col("near_start") + F.col("w.start"), F.col("near_start") + F.col("w.end")
-    # Parts of the value itself are no words beside it, and those at the context's edges may be cut off.
-    beside = ((end <= F.col("start")) & ((F.col("w.start") > 0) | (F.col("near_start") == 0))) | (
-        (start >= F.col("end")) & (F.col("w.end") < F.length("near"))
-    )
-    words = stage(
-        words.where(beside).select("text_key", "copies", F.lower("value").alias("value"), F.lower("w.value").alias("word"), start.alias("start"), end.alias("end")),
-        "privacy",
-    )
+    spans = stage(texts.select("text_key", "copies", F.explode("personal").alias("p")).select("text_key", "copies", "p.start", "p.value"), "privacy")
+    values = spans.select("text_key", "copies", F.lower("value").alias("value")).distinct()
+    # A value in fewer texts than a word must share with it has no telling words.
+    value_docs = values.groupBy("value").agg(F.sum("copies").alias("value_docs"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).drop("texts")
+    value_docs = stage(value_docs, "privacy")
+    values = stage(values.join(broadcast_if_small(value_docs), "value", "left_semi"), "privacy")
+    examined = stage(values.select("text_key", "copies").distinct(), "privacy")
+    bodies = docs.select(_text_key(text), F.col(text).alias("body")).join(broadcast_if_small(examined), "text_key", "left_semi").dropDuplicates(["text_key"])
+    # Parts of a value are no words beside it.
+    parts = spans.select("text_key", "start", F.explode(_matches(F.col("value"), WORD)).alias("w")).select("text_key", (F.col("start") + F.col("w.start")).alias("start"))
+    words = stage(_words(bodies).join(parts, ["text_key", "start"], "left_anti"), "privacy")
     # Pairs, values and words are all counted by documents; copies of one text are no further proof.
-    together = words.select("value", "word", "text_key", "copies").distinct().groupBy("value", "word").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
-    value_docs = values.select(F.lower("value").alias("value"), "text_key", "copies").distinct().groupBy("value").agg(F.sum("copies").alias("value_docs"))
+    spoken_there = words.select("text_key", "word").distinct()
+    together = spoken_there.join(values, "text_key").groupBy("value", "word").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
     total = F.lit(float(max(2, found.count())))
 
     def told(word_docs: str) -> Column:
         return F.log(F.col("both") * total / (F.col(word_docs) * F.col("value_docs"))) / F.log((total + 1) / F.col("value_docs"))
 
-    # A word occurs in at least as many documents as it stands beside any value in, which already
+    # A word occurs in at least as many documents as it shares with any value, which already
     # rules out common words before the whole corpus is counted.
-    beside_any = words.select("word", "text_key", "copies").distinct().groupBy("word").agg(F.sum("copies").alias("least_docs"))
+    beside_any = spoken_there.join(examined, "text_key").groupBy("word").agg(F.sum("copies").alias("least_docs"))
     pairs = together.where(F.col("texts") >= LEAST_TEXTS).join(beside_any, "word").join(value_docs, "value")
     pairs = stage(pairs.where(told("least_docs") >= GENERALISE).drop("least_docs"), "privacy")
 
@@ -125,14 +132,14 @@ def telling_words(found: DataFrame, docs: DataFrame, text: str = "text") -> Data
     telling = pairs.join(word_docs, "word").withColumn("told", told("word_docs")).where(F.col("told") >= GENERALISE)
     kind = F.when(F.col("told") >= REMOVE, "remove").otherwise("generalise")
     telling = broadcast_if_small(stage(telling.select("value", "word", kind.alias("kind")), "privacy"))
-    return words.join(telling, ["value", "word"]).groupBy("text_key", "start", "end").agg(F.max("kind").alias("kind"))
+    given_away = values.join(telling, "value").groupBy("text_key", "word").agg(F.max("kind").alias("kind"))
+    return words.join(given_away, ["text_key", "word"]).select("text_key", "start", "end", "kind")
 
 
 def _located(docs: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
     """``doc``, a struct of the columns ``keep``, with the spans ``personal`` and ``telling`` of the text."""
     doc = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc")
-    key = F.md5(F.coalesce(F.col(text), F.lit(""))).alias("text_key")
-    found = docs.select(doc, personal_values(F.col(text)).alias("personal"), key)
+    found = docs.select(doc, personal_values(F.col(text)).alias("personal"), _text_key(text))
     # Written once, so that the texts are searched a single time.
     found = stage(found, "privacy")
     spans = F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("telling")
