@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from creditlens.operators import panel, quantiles
 from creditlens.operators.cumulative import running_totals
 from creditlens.operators.metrics import score_table
 from creditlens.operators.models import fit, score
 from creditlens.operators.quantiles import rank_within
 from creditlens.operators.resample import adasyn, smote, undersample
+from creditlens.plans import prep_jobs
+from creditlens.sources.tables import SCHEMAS
 
 ROWS = 300_000
 
@@ -31,6 +35,30 @@ def test_ranks_are_complete_and_ordered(rows):
     assert wrong.where("plain <> _rank or last > value").count() == 0
 
 
+def test_quantiles_of_whole_columns_are_exact_without_moving_them(rows, monkeypatch):
+    monkeypatch.delattr(quantiles, "stage")
+    noise = F.xxhash64("id", F.lit(2)) / 1e15
+    wide = rows.select("k", "value", F.when(F.col("id") % 5 > 0, noise).alias("noise"), F.when(noise > 0, F.lit(np.inf)).otherwise(noise).alias("endless"))
+    probs = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
+    found = quantiles.column_quantiles(wide, wide.columns, probs)
+    for name, column in wide.toPandas().items():
+        with np.errstate(invalid="ignore"):
+            want = [np.quantile(column.dropna(), p) for p in probs]
+        finite = np.isfinite(want)
+        assert np.array(found[name])[finite] == pytest.approx(np.array(want)[finite], rel=1e-12)
+
+
+def test_labelled_panel_pivots_the_feed_once(spark, tmp_path, monkeypatch):
+    lines = [(i, f"T{i % 9}", f"20{10 + i % 7}Q1", "balance_sheet", account, float(i), "filing_html", None) for i in range(60) for account in ("Total Activo", "Patrimonio Neto")]
+    spark.createDataFrame(lines, SCHEMAS["statement_lines"]).write.parquet(str(tmp_path / "statement_lines.parquet"))
+    spark.createDataFrame([], SCHEMAS["credit_events"]).write.parquet(str(tmp_path / "credit_events.parquet"))
+    pivots = []
+    pivot = panel.pivot_panel
+    monkeypatch.setattr(panel, "pivot_panel", lambda *a: pivots.append(a) or pivot(*a))
+    assert prep_jobs.labelled_panel(spark, str(tmp_path)).count() == len({row[1:3] for row in lines})
+    assert len(pivots) == 1
+
+
 def test_running_totals_match_a_window(rows):
     got = running_totals(rows, ["k"], ["value", "id"], ["id"], partitions=24)
     plain = F.sum("id").over(Window.partitionBy("k").orderBy("value", "id").rowsBetween(Window.unboundedPreceding, 0))
