@@ -13,7 +13,7 @@ from creditlens.operators.metrics import score_table
 from creditlens.operators.models import fit, score
 from creditlens.operators.quantiles import rank_within
 from creditlens.operators.resample import adasyn, smote, undersample
-from creditlens.plans import prep_jobs
+from creditlens.plans import model_jobs, prep_jobs
 from creditlens.sources.tables import SCHEMAS
 
 ROWS = 300_000
@@ -48,14 +48,32 @@ def test_quantiles_of_whole_columns_are_exact_without_moving_them(rows, monkeypa
         assert np.array(found[name])[finite] == pytest.approx(np.array(want)[finite], rel=1e-12)
 
 
-def test_labelled_panel_pivots_the_feed_once(spark, tmp_path, monkeypatch):
-    lines = [(i, f"T{i % 9}", f"20{10 + i % 7}Q1", "balance_sheet", account, float(i), "filing_html", None) for i in range(60) for account in ("Total Activo", "Patrimonio Neto")]
-    spark.createDataFrame(lines, SCHEMAS["statement_lines"]).write.parquet(str(tmp_path / "statement_lines.parquet"))
-    spark.createDataFrame([], SCHEMAS["credit_events"]).write.parquet(str(tmp_path / "credit_events.parquet"))
-    pivots = []
-    pivot = panel.pivot_panel
-    monkeypatch.setattr(panel, "pivot_panel", lambda *a: pivots.append(a) or pivot(*a))
-    assert prep_jobs.labelled_panel(spark, str(tmp_path)).count() == len({row[1:3] for row in lines})
+@pytest.fixture
+def small_tables(spark, tmp_path):
+    """A few statement lines of 63 company-quarters, without events."""
+    lines = [(i, f"T{i % 9}", f"20{10 + i % 7}Q1", "balance_sheet", account, float(i), "filing_html", None) for i in range(63) for account in ("Total Activo", "Patrimonio Neto")]
+    companies = [(f"T{i}", i, f"Company {i}", "Energy", "General", None) for i in range(9)]
+    for name, rows in {"statement_lines": lines, "companies": companies, "credit_events": []}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def pivots(monkeypatch):
+    """The calls that pivot the feed, each of which shuffles all of it."""
+    calls, pivot = [], panel.pivot_panel
+    monkeypatch.setattr(panel, "pivot_panel", lambda *a: calls.append(a) or pivot(*a))
+    return calls
+
+
+def test_labelled_panel_pivots_the_feed_once(spark, small_tables, pivots):
+    assert prep_jobs.labelled_panel(spark, small_tables).count() == 63
+    assert len(pivots) == 1
+
+
+def test_stored_features_pivot_the_feed_once(spark, small_tables, pivots, monkeypatch):
+    monkeypatch.setattr(model_jobs, "train_from_table", lambda session, table: session.read.parquet(table))
+    assert model_jobs.stored_features_training(spark, small_tables).count() == 63
     assert len(pivots) == 1
 
 
