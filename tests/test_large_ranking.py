@@ -77,6 +77,14 @@ def test_stored_features_pivot_the_feed_once(spark, small_tables, pivots, monkey
     assert len(pivots) == 1
 
 
+def test_early_warning_pivots_the_feed_once(spark, small_tables, pivots, monkeypatch):
+    trained = []
+    monkeypatch.setattr(model_jobs, "fit_and_save", lambda session, train, *a: trained.append(train.count()))
+    monkeypatch.setattr(model_jobs, "score_batch", lambda session, bundle, rows: rows.withColumn("distress_probability", F.lit(0.5)))
+    assert model_jobs.early_warning_scores(spark, small_tables).count() == 9
+    assert trained[0] > 0 and len(pivots) == 1
+
+
 def test_running_totals_match_a_window(rows):
     got = running_totals(rows, ["k"], ["value", "id"], ["id"], partitions=24)
     plain = F.sum("id").over(Window.partitionBy("k").orderBy("value", "id").rowsBetween(Window.unboundedPreceding, 0))
