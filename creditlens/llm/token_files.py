@@ -23,7 +23,6 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,16 +46,21 @@ FILE_BYTES = 64 << 20
 SAMPLE_DOCS, SAMPLE_BYTES = 2_000, 16 << 10
 DICTIONARY_BYTES = 64 << 10
 #: Texts are encoded in pieces of about so many characters; ids are read in batches of about so many bytes.
-PIECE_CHARS, BATCH_BYTES = 1 << 20, 8 << 20
+PIECE_CHARS, BATCH_BYTES = 4 << 20, 8 << 20
 #: Characters of encoded words that a process remembers.
 REMEMBERED_CHARS = 16 << 20
 
-#: White space as tokenizers see it, which leaves out four separators that Python's ``\\s`` takes in.
-_BLANK, _SIGN = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_WORD = re.compile(f"{_BLANK}*{_SIGN}+|{_BLANK}+")
-_WORD_END = re.compile(f"(?<={_SIGN})(?={_BLANK})")
-#: Signs that tokenizers never join with a letter or digit before them; an apostrophe they may.
-_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Where white space begins in a text; tokenizers take four separators for signs that Python's ``\s`` takes in.
+_WORD_END = re.compile(r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])")
+#: Bytes by kind: white space, letters and digits, and signs that tokenizers never join with a letter or digit
+#: before them; an apostrophe they may.
+_BLANK, _LETTER, _SIGN = 1, 2, 3
+_KINDS = np.zeros(256, dtype=np.uint8)
+_KINDS[list(b" \t\n\v\f\r")] = _BLANK
+_KINDS[[c for c in range(128) if chr(c).isalnum()]] = _LETTER
+_KINDS[list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")] = _SIGN
+#: White space of two and of three bytes.
+_WIDE_BLANKS = [[int.from_bytes(c.encode()) for c in map(chr, range(128, 0x3001)) if c.isspace() and len(c.encode()) == n] for n in (2, 3)]
 
 
 def _vocabulary(path: str | None) -> str:
@@ -72,6 +76,19 @@ def text_pieces(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 texts whether a word starts there: where white space begins, or punctuation after a word."""
+    kind = _KINDS[data]
+    starts = np.zeros(len(data), dtype=bool)
+    starts[1:] = (kind[1:] == _BLANK) & (kind[:-1] != _BLANK) | (kind[1:] == _SIGN) & (kind[:-1] == _LETTER)
+    # White space may also go on after a wide blank.
+    after = np.flatnonzero(starts[1:] & (data[:-1] >= 0x80)) + 1
+    last = data[after - 1] + (data[after - 2].astype(np.int64) << 8)
+    wide = np.isin(last, _WIDE_BLANKS[0]) | np.isin(last + (data[after - 3].astype(np.int64) << 16), _WIDE_BLANKS[1])
+    starts[after[wide]] = False
+    return starts
+
+
 class Encoder:
     """Encodes texts with a tokenizer that always splits them where white space begins, and words from punctuation behind them.
 
@@ -85,43 +102,79 @@ class Encoder:
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(special) or "(?!)").search
-        self._known: dict[str, bytes] = {"": b""}
+        vocab = self._tokenizer.get_vocab()
+        self._lengths = np.zeros(max(vocab.values(), default=0) + 1, dtype=np.int64)
+        self._lengths[list(vocab.values())] = list(map(len, vocab))
+        self._known: dict[bytes, bytes] = {}
         self._held = 0
 
-    def _parts(self, word: str) -> tuple[str, str]:
-        """A word and the punctuation that ends it, if the tokenizer splits them; most words occur with and without."""
-        stem = word.rstrip(_PUNCTUATION)
-        if len(stem) == len(word) or not stem[-1:].isalnum() or self._special(word):
-            return word, ""
-        return stem, word[len(stem) :]
-
-    def _learn(self, words: set[str]) -> None:
-        known = self._known
-        split = {w: self._parts(w) for w in words}
-        parts = list(set(chain.from_iterable(split.values())).difference(known))
+    def _ids(self, texts: list[str]) -> list[bytes]:
         code = "H" if self.width == 2 else "I"
-        for part, found in zip(parts, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            ids = array(code, found.ids)
-            if sys.byteorder == "big":
+        out = [array(code, found.ids) for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if sys.byteorder == "big":
+            for ids in out:
                 ids.byteswap()
-            known[part] = ids.tobytes()
-        for word, (stem, end) in split.items():
-            if end:
-                known[word] = known[stem] + known[end]
+        return [ids.tobytes() for ids in out]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words.
+
+        Words that begin with white space are encoded as one text, which is faster.  The tokens' lengths tell where each
+        word ends; if they don't, as in a vocabulary that is not of bytes, the words are encoded one by one.
+        """
+        texts = [w.decode() for w in words]
+        alone = [not w[:1].isspace() or t[-1].isspace() for t, w in zip(texts, words)]
+        chained = [w for w, a in zip(words, alone) if not a]
+        ids = np.array(self._tokenizer.encode_batch_fast([b"".join(chained).decode()], add_special_tokens=False)[0].ids, dtype=f"<u{self.width}")
+        ends, word_ends = np.cumsum(self._lengths[ids]), np.cumsum([len(w) for w in chained], dtype=np.int64)
+        last = np.searchsorted(ends, word_ends)
+        if len(chained) and last[-1] < len(ends) and (ends[last] == word_ends).all():
+            raw, places = ids.tobytes(), [0, *((last + 1) * self.width).tolist()]
+            self._known.update((w, raw[a:b]) for w, a, b in zip(chained, places, places[1:]))
+        else:
+            alone = [True] * len(words)
+        rest = [(w, t) for w, t, a in zip(words, texts, alone) if a]
+        self._known.update(zip([w for w, _ in rest], self._ids([t for _, t in rest])))
         self._held += sum(map(len, words))
 
+    def _words_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; those not known yet are learnt."""
+        found = words.dictionary_encode()
+        different = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self._held > REMEMBERED_CHARS:
+            self._known, self._held = {}, 0
+        self._learn([w for w in different if w not in self._known])
+        return pa.array(map(self._known.__getitem__, different), pa.binary()).take(found.indices)
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian integers of ``width`` bytes; none for null and empty texts."""
+        # A special token may hold white space or punctuation, so texts with one are not taken apart.
+        whole = {i: b"".join(self._ids(list(text_pieces(t)))) for i, t in enumerate(texts) if t and self._special(t)}
+        plain = [b"" if t is None or i in whole else t.encode() for i, t in enumerate(texts)]
+        ends = np.cumsum([0, *map(len, plain)])
+        data = np.frombuffer(b"".join(plain), dtype=np.uint8)
+        ids, places, held, start, size = [], np.zeros(len(ends), dtype=np.int64), 0, 0, PIECE_CHARS
+        while start < len(data):
+            part = data[start : start + size]
+            starts = np.append(_word_starts(part), start + len(part) == len(data))
+            low, high = np.searchsorted(ends, [start, start + len(part)], side="right")
+            starts[ends[low:high] - start] = True
+            cuts = np.flatnonzero(starts).astype(np.int32)
+            if not len(cuts):
+                size *= 2  # a word longer than that
+                continue
+            offsets = np.append(np.int32(0), cuts)
+            found = self._words_ids(pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(part)]))
+            after = np.frombuffer(found.buffers()[1], dtype=np.int32)[: len(offsets)]
+            places[low:high] = held + after[np.searchsorted(offsets, ends[low:high] - start)]
+            ids.append(found.buffers()[2].to_pybytes()[: after[-1]])
+            held, start, size = held + int(after[-1]), start + int(cuts[-1]), PIECE_CHARS
+        joined = b"".join(ids)
+        return [whole.get(i, joined[a:b]) for i, (a, b) in enumerate(zip(places.tolist(), places[1:].tolist()))]
+
     def encode(self, text: str | None) -> bytes:
-        """The ids of a text as little-endian integers of ``width`` bytes; none for null and empty texts."""
-        pieces = []
-        for piece in text_pieces(text or ""):
-            if self._held > REMEMBERED_CHARS:
-                self._known = {"": b""}
-                self._held = 0
-            words = _WORD.findall(piece)
-            if fresh := set(words).difference(self._known):
-                self._learn(fresh)
-            pieces.append(b"".join(map(self._known.__getitem__, words)))
-        return b"".join(pieces)
+        """The ids of one text, as ``encode_all`` gives them."""
+        return self.encode_all([text])[0]
 
 
 @lru_cache(maxsize=2)
@@ -166,7 +219,7 @@ def write_token_files(
 
     @F.arrow_udf("binary")
     def ids_of(texts: pa.Array) -> pa.Array:
-        return pa.array([_encoder(vocabulary).encode(t.as_py()) + end for t in texts], type=pa.binary())
+        return pa.array([ids + end for ids in _encoder(vocabulary).encode_all(texts.to_pylist())], type=pa.binary())
 
     sample = even_sample(rows, "key", SAMPLE_DOCS).limit(2 * SAMPLE_DOCS)  # repeated keys share a hash
     samples = [bytes(r[0]) for r in sample.select(F.substring(ids_of("text"), 1, SAMPLE_BYTES)).collect()]
@@ -181,10 +234,9 @@ def write_token_files(
     def compress(texts: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(content))
         counts, frames = [], []
-        for text in texts:
-            ids = _encoder(vocabulary).encode(text.as_py()) + end
-            counts.append(len(ids) // width)
-            frames.append(compressor.compress(ids))
+        for ids in _encoder(vocabulary).encode_all(texts.to_pylist()):
+            counts.append(len(ids) // width + 1)
+            frames.append(compressor.compress(ids + end))
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(frames, pa.binary())], names=["n_tokens", "frame"])
 
     # Written once: the range shuffle below looks at its rows twice, and encoding is the dear part.

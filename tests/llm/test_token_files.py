@@ -28,6 +28,17 @@ def test_words_encode_as_in_the_whole_text(vocabulary, monkeypatch):
         assert np.frombuffer(words.encode(text), "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_several_texts_are_learnt_together(vocabulary, monkeypatch):
+    encoder, whole = token_files.Encoder(vocabulary), Tokenizer.from_file(vocabulary)
+    calls = []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (calls.append(len(words)), learn(words)))
+    texts = ["one two, three", None, "two three\u2003 four", "", "four, one two"] * 50
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode_all(texts)]
+    assert found == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(calls) == 1
+
+
 def test_round_trip(documents, spark, vocabulary, tmp_path):
     rng = random.Random(2)
     texts = {i: " ".join(rng.choices("alpha Beta gamma, delta. épsilon 42".split(), k=rng.randint(1, 80))) for i in range(300)}
