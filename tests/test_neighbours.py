@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from creditlens.operators import prep, resample
+from creditlens.operators import neighbours, prep, resample
 from creditlens.operators.neighbours import knn_candidates
 from creditlens.operators.panel import RATIOS
 from creditlens.plans import prep_jobs
@@ -188,3 +188,19 @@ def test_neighbours_come_from_the_own_block(spark):
     df = spark.createDataFrame([(f"r{i:02d}", "ab"[i % 2], float(i)) for i in range(20)], "tie string, sector string, a double")
     found = knn_candidates(df, df, ["a"], 2, block_cols=["sector"]).collect()
     assert len(found) == 40 and all(abs(int(r.qid[1:]) - int(r.tie[1:])) in (2, 4) for r in found)
+
+
+def test_no_candidates_are_shuffled_between_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAST_TILES", 4)
+    monkeypatch.setattr(neighbours, "LEAST_QUERIES", 20)
+    rng = np.random.default_rng(5)
+    rows = [(f"t{i:03d}", *map(float, rng.normal(size=3))) for i in range(100)]
+    df = spark.createDataFrame(rows, "tie string, a double, b double, c double")
+    read = lambda found: sorted((r.qid, r.rank, r.tie, r.dist) for r in found.collect())
+    monkeypatch.setattr(neighbours, "DONORS_PER_TASK", 30)
+    whole, few = knn_candidates(df, df, COLS, 3), knn_candidates(df.limit(20), df, COLS, 3)
+    plan = lambda found: found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan(whole) and "Aggregate" in plan(few)
+    found = read(whole)
+    assert len(found) == 300
+    assert [r for r in found if r[0] in {q for q, *_ in read(few)}] == read(few)
