@@ -190,6 +190,16 @@ def test_neighbours_come_from_the_own_block(spark):
     assert len(found) == 40 and all(abs(int(r.qid[1:]) - int(r.tie[1:])) in (2, 4) for r in found)
 
 
+def test_split_rows_are_written_once(spark, monkeypatch):
+    written = []
+    rows = spark.createDataFrame([("A", f"{y}Q1", y % 2, *[float(y)] * len(RATIOS)) for y in range(2000, 2010)], ["ticker", "period", "target", *RATIOS])
+    monkeypatch.setattr(prep_jobs, "labelled_panel", lambda *_: rows)
+    monkeypatch.setattr(prep_jobs, "stage", lambda df, job: written.append(job) or df)
+    found = prep_jobs.split_rows(spark, "")
+    assert written == ["labelled_panel"]
+    assert [r.period for r in found.where("split = 'test'").orderBy("period").collect()] == ["2008Q1", "2009Q1"]
+
+
 def test_no_candidates_are_shuffled_between_tasks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LEAST_TILES", 4)
     monkeypatch.setattr(neighbours, "LEAST_QUERIES", 20)
