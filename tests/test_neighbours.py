@@ -200,6 +200,14 @@ def test_split_rows_are_written_once(spark, monkeypatch):
     assert [r.period for r in found.where("split = 'test'").orderBy("period").collect()] == ["2008Q1", "2009Q1"]
 
 
+def test_resampling_searches_once(spark):
+    rng = np.random.default_rng(6)
+    rows = [("A", f"{i:03d}", int(i % 4 == 0), *map(float, rng.normal(size=3))) for i in range(60)]
+    train = spark.createDataFrame(rows, ["ticker", "period", "target", *COLS])
+    searches = lambda found: found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")
+    assert searches(resample.adasyn(train, COLS)) == 1  # for the minority's own neighbours
+
+
 def test_no_candidates_are_shuffled_between_tasks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LEAST_TILES", 4)
     monkeypatch.setattr(neighbours, "LEAST_QUERIES", 20)
