@@ -206,6 +206,7 @@ def test_resampling_searches_once(spark):
     train = spark.createDataFrame(rows, ["ticker", "period", "target", *COLS])
     searches = lambda found: found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")
     assert searches(resample.adasyn(train, COLS)) == 1  # for the minority's own neighbours
+    assert searches(resample.tomek_links(resample.smote(train, COLS), COLS)) == 0
 
 
 def test_no_candidates_are_shuffled_between_tasks(spark, monkeypatch):
