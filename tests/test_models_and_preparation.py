@@ -85,3 +85,14 @@ def test_training_job_reports_test_metrics(spark, sf001):
     assert row["model"] == "forest" and row["test_rows"] == test_rows
     for name in ("precision", "recall", "f1", "roc_auc", "pr_auc"):
         assert row[name] is None or 0.0 <= row[name] <= 1.0
+
+
+def test_batch_scoring_splits_the_feed_once(spark, monkeypatch):
+    rows = spark.createDataFrame([("A", "2020Q1", "test", *[1.0] * len(RATIOS)), ("A", "2019Q1", "train", *[2.0] * len(RATIOS))], [*KEY, "split", *RATIOS])
+    split = []
+    monkeypatch.setattr(prep_jobs, "split_rows", lambda *_: split.append(1) or rows)
+    monkeypatch.setattr(model_jobs, "_training_job", lambda spark, tables, rows=None: {"bundle": rows or prep_jobs.split_rows(spark, tables)})
+    judged = {"distress_probability": F.lit(0.1), "prediction": F.lit("Healthy")}
+    monkeypatch.setattr(model_jobs, "score_batch", lambda spark, bundle, batch, threshold: batch.withColumns(judged))
+    assert [tuple(r) for r in model_jobs.batch_scoring(spark, "").collect()] == [("A", "2020Q1", 0.1, "Healthy")]
+    assert len(split) == 1
