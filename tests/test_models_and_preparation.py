@@ -64,6 +64,17 @@ def test_preparation_writes_separate_split_tables(spark, tiny, tmp_path):
     assert train_only.count() == int((pdf["split"] == "train").sum())
 
 
+def test_preparation_leaves_only_its_own_tables(spark, tiny, tmp_path):
+    spark.conf.set("spark.creditlens.work.dir", str(tmp_path))
+    try:
+        train, _, model, _ = prep_jobs.prepare(spark, tiny)
+    finally:
+        spark.conf.unset("spark.creditlens.work.dir")
+    left = {os.path.relpath(folder, tmp_path / "creditlens").split(os.sep)[0] for folder, _, files in os.walk(tmp_path) if files}
+    assert left == {"preparation_job"}
+    assert model.donors.count() == train.count()
+
+
 def test_forest_seed_bundle_and_leakage(spark, sf001):
     train, test, _, _ = prep_jobs.prepare(spark, sf001)
     first = models.score(models.fit("forest", train, RATIOS), test).select(*KEY, "distress_probability").toPandas()
