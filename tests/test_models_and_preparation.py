@@ -75,6 +75,19 @@ def test_preparation_leaves_only_its_own_tables(spark, tiny, tmp_path):
     assert model.donors.count() == train.count()
 
 
+def test_training_rows_are_dealt_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        read.add(1)
+        return float(x)
+
+    rows = spark.range(50).select((F.col("id") % 2).alias("target"), counted("id").alias("x"))
+    models.fit("forest", rows, ["x"], {"numTrees": 2})
+    assert read.value == 50
+
+
 def test_forest_seed_bundle_and_leakage(spark, sf001):
     train, test, _, _ = prep_jobs.prepare(spark, sf001)
     first = models.score(models.fit("forest", train, RATIOS), test).select(*KEY, "distress_probability").toPandas()
