@@ -88,6 +88,25 @@ def test_training_rows_are_dealt_once(spark):
     assert read.value == 50
 
 
+def _two_classes(spark):
+    noise = [(F.xxhash64("id", F.lit(i)) % 1000 / 100 + F.col("id") % 4).alias(r) for i, r in enumerate(RATIOS)]
+    period = F.format_string("%dQ1", F.col("id") + 1980)
+    return spark.range(40).select(F.lit("A").alias("ticker"), period.alias("period"), (F.col("id") % 4 == 0).cast("int").alias("target"), *noise)
+
+
+def test_training_job_removes_the_resampled_rows(spark, monkeypatch, tmp_path):
+    rows = _two_classes(spark)
+    monkeypatch.setattr(prep_jobs, "prepare", lambda *_, **__: (rows, rows, None, str(tmp_path / "job")))
+    monkeypatch.setattr(models, "FOREST_DEFAULTS", models.FOREST_DEFAULTS | {"numTrees": 2})
+    spark.conf.set("spark.creditlens.work.dir", str(tmp_path / "work"))
+    try:
+        job = model_jobs._training_job(spark, "")
+    finally:
+        spark.conf.unset("spark.creditlens.work.dir")
+    assert not [f for _, _, files in os.walk(tmp_path / "work") for f in files]
+    assert job["scored"].count() == 40
+
+
 def test_forest_seed_bundle_and_leakage(spark, sf001):
     train, test, _, _ = prep_jobs.prepare(spark, sf001)
     first = models.score(models.fit("forest", train, RATIOS), test).select(*KEY, "distress_probability").toPandas()
