@@ -107,6 +107,13 @@ def test_training_job_removes_the_resampled_rows(spark, monkeypatch, tmp_path):
     assert job["scored"].count() == 40
 
 
+def test_folds_are_not_written(spark, monkeypatch):
+    monkeypatch.setattr(prep_jobs, "prepare", lambda *_: (_two_classes(spark), None, None, ""))
+    monkeypatch.setattr(model_jobs, "stage", lambda *_: pytest.fail("rows were written again"))
+    folds = model_jobs._folded_train(spark, "", 3).groupBy("fold").count().collect()
+    assert sorted(map(tuple, folds)) == [(0, 10), (1, 10), (2, 10), (3, 10)]
+
+
 def test_forest_seed_bundle_and_leakage(spark, sf001):
     train, test, _, _ = prep_jobs.prepare(spark, sf001)
     first = models.score(models.fit("forest", train, RATIOS), test).select(*KEY, "distress_probability").toPandas()
